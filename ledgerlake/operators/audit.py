@@ -73,19 +73,29 @@ def uniqueness_violations(staged: DataFrame) -> DataFrame:
 
 def revision_profile(staged: DataFrame) -> DataFrame:
     """Keys seen more than once: versions, loads, distinct non-null amounts
-    (NaN counted once), all non-null amounts ascending with NaN last, and
-    whether the value was revised rather than only restated."""
+    (NaN counted once, -0.0 equal to 0.0), all non-null amounts ascending
+    with NaN last, and whether the value was revised rather than only
+    restated.
+
+    One aggregate per key collects its amounts and load times (a key's
+    versions are bounded by the loads that restate it); the distinct counts
+    come from those collections instead of distinct aggregates, which would
+    each need a row expansion and a second shuffle."""
     return (
         complete_keys(staged)
         .groupBy(*KEY)
         .agg(
             F.count(F.lit(1)).alias("versions"),
-            F.count_distinct("_ingested_at").alias("loads"),
-            F.count_distinct("amount").alias("distinct_amounts"),
+            F.size(F.collect_set("_ingested_at")).cast("long").alias("loads"),
             F.sort_array(F.collect_list("amount")).alias("amounts"),
         )
         .where(F.col("versions") > 1)
+        .withColumn(
+            "distinct_amounts",
+            F.size(F.array_distinct(F.transform("amounts", lambda a: a + F.lit(0.0)))).cast("long"),
+        )
         .withColumn("revised", F.col("distinct_amounts") > 1)
+        .select(*KEY, "versions", "loads", "distinct_amounts", "amounts", "revised")
     )
 
 

@@ -68,12 +68,14 @@ def write_silver(df: DataFrame, path: str, only_present_months: bool = True) ->
     partition overwrite) unless ``only_present_months`` is false, as in a
     full refresh that replaces the whole table.
 
-    Rows are range-partitioned on (month, company, profit center) rather than
-    hashed on the month, so a month holding a large share of the rows is
-    written by many tasks, each producing sorted files."""
+    Rows are hashed on (month, company, profit center, account) rather than
+    on the month alone, so a month, or a company within it, holding a large
+    share of the rows is written by many tasks, each producing files sorted
+    by company and profit center.  Hashing needs no sampling pass over the
+    data, unlike range partitioning."""
     (
         df.select(*SILVER_COLUMNS)
-        .repartitionByRange("month", "company", "profit_center")
+        .repartition("month", "company", "profit_center", "account")
         .sortWithinPartitions("month", "company", "profit_center")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_present_months else "static")
