@@ -150,7 +150,7 @@ def row_outcomes(staged: DataFrame) -> DataFrame:
     complete = all_present(KEY)
     candidates = complete_keys(rows)
     fence = fence_of(candidates)
-    eligible = is_finite("amount") & (F.abs(F.col("amount")) <= fence)
+    eligible = F.coalesce(is_finite("amount") & (F.abs(F.col("amount")) <= fence), F.lit(False))
     winners = (
         candidates.where(eligible)
         .groupBy(*KEY)

@@ -90,12 +90,17 @@ def landing_state_counts(listing: DataFrame) -> DataFrame:
     )
 
 
-def admitted_notices(notices: DataFrame, listing: DataFrame) -> DataFrame:
-    """Decoded notices of ``.csv`` uploads whose object is still listed
-    (bucket and name compared exactly); vanished objects are skipped."""
-    decoded = decode_notifications(notices).where(object_decision("name") == "accepted")
+def drop_vanished(events: DataFrame, listing: DataFrame) -> DataFrame:
+    """Keep events whose (bucket, name) is still in the listing, compared
+    exactly; a notice for an object already moved or deleted is skipped,
+    which also absorbs redelivery after a move."""
     present = listing.select("bucket", F.col("object_name").alias("name"))
-    return decoded.join(present, ["bucket", "name"], "left_semi")
+    return events.join(present, ["bucket", "name"], "left_semi")
+
+
+def admitted_notices(notices: DataFrame, listing: DataFrame) -> DataFrame:
+    """Decoded notices of ``.csv`` uploads whose object is still listed."""
+    return drop_vanished(decode_notifications(notices).where(object_decision("name") == "accepted"), listing)
 
 
 def route_counts(admitted: DataFrame) -> DataFrame:
@@ -118,5 +123,9 @@ def with_destination(routes: DataFrame) -> DataFrame:
 
 def route_file_notices(notices: DataFrame, listing: DataFrame) -> DataFrame:
     """Routing table of the notices: each admitted object once, with its
-    ``pending/`` destination, notice count and first publish time."""
-    return with_destination(route_counts(admitted_notices(notices, listing)))
+    ``pending/`` destination, notice count and first publish time.
+
+    Notices are counted per object before the listing is consulted, so an
+    object redelivered many times reaches the join as one row."""
+    decoded = decode_notifications(notices).where(object_decision("name") == "accepted")
+    return with_destination(drop_vanished(route_counts(decoded), listing))

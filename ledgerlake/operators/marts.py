@@ -97,14 +97,12 @@ def profit_center_breakdown(silver: DataFrame) -> DataFrame:
 
 
 def silver_anomalies(silver: DataFrame, sigmas: int = FENCE_SIGMAS) -> DataFrame:
-    """Silver rows whose |amount| exceeds a fence recomputed on Silver itself,
-    largest magnitude first.  A second pass over already trimmed data, not the
-    outliers removed before Silver."""
+    """Silver rows whose |amount| exceeds a fence recomputed on Silver itself.
+    A second pass over already trimmed data, not the outliers removed before
+    Silver.  Served largest magnitude first (see ``ordered_mart``)."""
     fence = fence_of(silver, sigmas=sigmas)
-    return (
-        silver.where(F.abs("amount") > fence)
-        .select("month", "company", "cost_center", "profit_center", "account", "amount", "_source_file")
-        .orderBy(F.abs("amount").desc())
+    return silver.where(F.abs("amount") > fence).select(
+        "month", "company", "cost_center", "profit_center", "account", "amount", "_source_file"
     )
 
 
@@ -149,3 +147,21 @@ def top_companies(silver: DataFrame, n: int = 15) -> DataFrame:
     order = [F.col("total").desc_nulls_last(), F.col("company").asc_nulls_last()]
     top = per_company.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+# Presentation order of each Gold table when it is served.
+SERVING_ORDER = {
+    "budget_summary": ["month", "company"],
+    "month_over_month": ["month", "company"],
+    "profit_center_breakdown": ["month", "company", "profit_center"],
+    "top_accounts": ["rank"],
+}
+
+
+def ordered_mart(df: DataFrame, name: str) -> DataFrame:
+    """A Gold table in its presentation order.  Tables are written unsorted
+    (a sort before a write costs a shuffle and orders nothing for readers);
+    the order is applied when a table is served."""
+    if name == "silver_anomalies":
+        return df.orderBy(F.abs("amount").desc())
+    return df.orderBy(*SERVING_ORDER.get(name, []))

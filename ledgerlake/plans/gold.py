@@ -55,7 +55,7 @@ def silver_anomalies(spark: SparkSession, tables_dir: str, root: str | None = No
     """Silver entries beyond a ten-sigma fence recomputed on Silver, largest first."""
     out = marts.silver_anomalies(_silver(spark, tables_dir))
     published = publish(spark, out, layout_for(spark, root, "gold"), "silver_anomalies")
-    return published.orderBy(marts.F.abs("amount").desc())
+    return marts.ordered_mart(published, "silver_anomalies")
 
 
 def quality_kpi(

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import SparkSession
 
 from ledgerlake.sources.extracts import add_lineage, read_extracts
-from ledgerlake.sources.layers import append_rows
+from ledgerlake.sources.layers import append_bronze
+
+log = logging.getLogger(__name__)
 
 
 def ingest_extract_files(
@@ -25,4 +28,6 @@ def ingest_extract_files(
     if load_time is None:
         load_time = dt.datetime.now(dt.timezone.utc)
     rows = add_lineage(read_extracts(spark, folder), job, load_time)
-    return append_rows(rows, bronze_path)
+    count = append_bronze(rows, bronze_path)
+    log.info("load %s at %s: %d rows read from %s", job, load_time, count, folder)
+    return count

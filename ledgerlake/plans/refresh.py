@@ -66,6 +66,22 @@ def refresh_full(
     return run_full_refresh(spark, bronze, layout_for(spark, root, "refresh"), clock)
 
 
+def refresh_layers(
+    spark: SparkSession, layout: Layout, full: bool = False, clock: dt.datetime | None = None
+) -> DataFrame:
+    """The data side of a run over a deployed layout: from its Bronze, either
+    a full rebuild or an incremental refresh of Silver and the reject log
+    (each from its own mark), then Gold and the check report."""
+    bronze = read_bronze(spark, layout)
+    if full:
+        return run_full_refresh(spark, bronze, layout, clock)
+    if clock is None:
+        clock = high_water_mark(bronze)
+    refresh_silver(spark, bronze, layout.silver, clock)
+    refresh_rejects(spark, bronze, layout.rejects, clock)
+    return checks.quality_report(publish_gold(spark, layout, bronze, clock))
+
+
 def run_daily(
     spark: SparkSession,
     layout: Layout,
@@ -84,11 +100,6 @@ def run_daily(
        its own mark.
     4. Rebuild Gold and return the check report of the published tables.
     """
-    merge_routes(spark, intake.route_counts(intake.admitted_notices(notices, listing)), layout.routes)
+    merge_routes(spark, intake.route_file_notices(notices, listing), layout.routes)
     ingest_extract_stream(spark, layout.landing, layout, job)
-    bronze = read_bronze(spark, layout)
-    if clock is None:
-        clock = high_water_mark(bronze)
-    refresh_silver(spark, bronze, layout.silver, clock)
-    refresh_rejects(spark, bronze, layout.rejects, clock)
-    return checks.quality_report(publish_gold(spark, layout, bronze, clock))
+    return refresh_layers(spark, layout, full=False, clock=clock)

@@ -57,6 +57,17 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return int(obs.get["rows"])
 
 
+def append_bronze(df: DataFrame, path: str) -> int:
+    """Append a load to Bronze; nothing is written for an empty load."""
+    return append_rows(df, path)
+
+
+def append_rejects(df: DataFrame, path: str) -> int:
+    """Append quarantined rows to the reject log; it has no key, so nothing
+    is deduplicated."""
+    return append_rows(df, path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Rebuild a table (Gold, or Silver and rejects on a full refresh)."""
     df.write.mode("overwrite").parquet(path)
@@ -97,6 +108,16 @@ def high_water_mark(df: DataFrame, column: str = "_ingested_at"):
     return df.agg(F.max(column)).first()[0]
 
 
+def read_increment(source: DataFrame, target: DataFrame, column: str = "_ingested_at") -> DataFrame:
+    """Rows of ``source`` strictly newer than the target's greatest ``column``
+    (the epoch when the target is empty).  The mark is read first and applied
+    as a literal, so the filter reaches the source's Parquet scan."""
+    from ledgerlake.schema import EPOCH
+
+    mark = high_water_mark(target, column)
+    return source.where(F.col(column) > F.lit(EPOCH if mark is None else mark).cast("timestamp"))
+
+
 def upsert_silver(spark: SparkSession, path: str, batch: DataFrame) -> list:
     """Merge a batch of Silver rows into the stored Silver at ``path``.
 

@@ -23,12 +23,10 @@ def _route_schema(spark: SparkSession):
     return spark.createDataFrame([], ROUTE_SCHEMA).schema
 
 
-def merge_routes(spark: SparkSession, counts: DataFrame, routes_path: str) -> None:
-    """Replace or add the routing rows of the objects in ``counts``
-    (bucket, name, notices, first_publish)."""
-    replace_keyed_rows(
-        spark, routes_path, intake.with_destination(counts), ["bucket", "name"], _route_schema(spark)
-    )
+def merge_routes(spark: SparkSession, routes: DataFrame, routes_path: str) -> None:
+    """Replace or add the routing rows of the objects in ``routes``
+    (bucket, name, destination, notices, first_publish)."""
+    replace_keyed_rows(spark, routes_path, routes, ["bucket", "name"], _route_schema(spark))
 
 
 def read_routes(spark: SparkSession, routes_path: str) -> DataFrame:
@@ -56,7 +54,7 @@ def route_notice_stream(
     counts = intake.route_counts(intake.admitted_notices(notices, listing))
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _batch_id: merge_routes(spark, batch, routes_path))
+        .foreachBatch(lambda batch, _batch_id: merge_routes(spark, intake.with_destination(batch), routes_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
