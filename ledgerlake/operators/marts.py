@@ -71,11 +71,19 @@ def _ranked_top(pairs: DataFrame, by: str, n: int) -> DataFrame:
 
 def top_accounts(silver: DataFrame, n: int = 20) -> DataFrame:
     """Account and company pairs ranked by the sum of their |amount|; pairs
-    ranked ``n`` or better are kept, ties at the boundary included."""
-    pairs = silver.groupBy("account", "company").agg(
-        F.sum("amount").alias("total"),
-        F.sum(F.abs("amount")).alias("total_abs"),
-        F.count(F.lit(1)).alias("row_count"),
+    ranked ``n`` or better are kept, ties at the boundary included.
+
+    The pairs are aggregated once and checkpointed to the shared folder, so
+    Silver is scanned once although the ranking reads the pairs three times
+    (threshold, rows above it, rows tied with it)."""
+    pairs = (
+        silver.groupBy("account", "company")
+        .agg(
+            F.sum("amount").alias("total"),
+            F.sum(F.abs("amount")).alias("total_abs"),
+            F.count(F.lit(1)).alias("row_count"),
+        )
+        .checkpoint(eager=True)
     )
     return _ranked_top(pairs, "total_abs", n).select(
         "account", "company", "total", "total_abs", "row_count", "rank"

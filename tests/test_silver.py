@@ -133,3 +133,18 @@ def test_input_order_and_partitions_do_not_matter(spark):
     one = build_silver(stage(b.coalesce(1)), CLOCK).orderBy("month", "cost_center").collect()
     many = build_silver(stage(b.repartition(7).orderBy(F.rand(3))), CLOCK).orderBy("month", "cost_center").collect()
     assert one == many
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    hot = [row(value=float(i % 7), at=LOAD1 if i % 2 else LOAD2, file=f"f{i % 5}.csv") for i in range(600)]
+    rest = [row(account=f"{i:010d}", value=float(i % 11)) for i in range(1200)]
+    b = bronze(spark, hot + rest).repartition(12)
+    silver = build_silver(stage(b), CLOCK)
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    winner = silver.where(F.col("account") == "0000600000").collect()
+    assert len(winner) == 1
+    assert (winner[0]["_ingested_at"], winner[0]["_source_file"], winner[0]["amount"]) == (
+        LOAD2.replace(tzinfo=None), "f4.csv", 6.0
+    )
+    assert silver.count() == 1201
