@@ -113,9 +113,12 @@ def period_type_conflicts(staged: DataFrame) -> DataFrame:
     )
 
 
-def restatement_summary(staged: DataFrame) -> DataFrame:
-    """Per load: keys that arrived new, revised (amount differs from the key's
-    version at its previous load) or restated unchanged."""
+def key_versions(staged: DataFrame) -> DataFrame:
+    """One version per complete key and load (greatest source file, amount
+    and period type, NULLs last), compared with the key's version at its
+    previous load: ``_seen`` (an earlier version exists) and ``_previous``
+    (its amount).  A group limit before the shuffle keeps one row per key,
+    load and task."""
     per_load = Window.partitionBy(*KEY, "_ingested_at").orderBy(*version_order()[1:])
     versions = (
         complete_keys(staged)
@@ -124,12 +127,19 @@ def restatement_summary(staged: DataFrame) -> DataFrame:
         .select(*KEY, "_ingested_at", "amount")
     )
     history = Window.partitionBy(*KEY).orderBy("_ingested_at")
-    compared = versions.select(
+    return versions.select(
+        *KEY,
         "_ingested_at",
         "amount",
         F.lag("amount").over(history).alias("_previous"),
         F.lag("_ingested_at").over(history).isNotNull().alias("_seen"),
     )
+
+
+def restatement_summary(staged: DataFrame) -> DataFrame:
+    """Per load: keys that arrived new, revised (amount differs from the key's
+    version at its previous load) or restated unchanged."""
+    compared = key_versions(staged)
     return compared.groupBy("_ingested_at").agg(
         count_where(~F.col("_seen")).alias("new_keys"),
         count_where(F.col("_seen") & ~same_amount("amount", "_previous")).alias("revised_keys"),
@@ -137,6 +147,27 @@ def restatement_summary(staged: DataFrame) -> DataFrame:
     )
 
 
+def month_settlement(staged: DataFrame) -> DataFrame:
+    """How late each budget month settles: per month, the loads that carried
+    it, its first and last load, the last load that changed it (a new key or
+    a revised amount), and how many key versions were new, revised or
+    restated unchanged over all loads."""
+    changed = ~F.col("_seen") | ~same_amount("amount", "_previous")
+    return (
+        key_versions(staged)
+        .groupBy("month")
+        .agg(
+            F.count_distinct("_ingested_at").alias("loads"),
+            F.min("_ingested_at").alias("first_load"),
+            F.max("_ingested_at").alias("last_load"),
+            F.max(F.when(changed, F.col("_ingested_at"))).alias("last_change"),
+            count_where(~F.col("_seen")).alias("new_keys"),
+            count_where(F.col("_seen") & ~same_amount("amount", "_previous")).alias("revised_keys"),
+            count_where(F.col("_seen") & same_amount("amount", "_previous")).alias("restated_keys"),
+        )
+    )
+
+
 def row_outcomes(staged: DataFrame) -> DataFrame:
     """Every staged row with its fate in a full refresh and whether the reject
     log takes it.

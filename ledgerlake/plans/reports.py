@@ -103,6 +103,11 @@ def restatement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.restatement_summary(_staged(spark, tables_dir))
 
 
+def month_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per budget month: loads, last change, and new, revised and restated keys."""
+    return audit.month_settlement(_staged(spark, tables_dir))
+
+
 def revision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions, loads and amounts of every key seen more than once."""
     return audit.revision_profile(_staged(spark, tables_dir))
