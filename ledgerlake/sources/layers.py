@@ -118,24 +118,25 @@ def read_increment(source: DataFrame, target: DataFrame, column: str = "_ingeste
     return source.where(F.col(column) > F.lit(EPOCH if mark is None else mark).cast("timestamp"))
 
 
-def upsert_silver(spark: SparkSession, path: str, batch: DataFrame) -> list:
+def upsert_silver(spark: SparkSession, path: str, batch: DataFrame) -> dict:
     """Merge a batch of Silver rows into the stored Silver at ``path``.
 
     Stored rows of the touched months whose key is absent from the batch are
     kept, batch rows replace or add the rest, and untouched months are not
-    rewritten.  The merged months are checkpointed to the shared folder
-    before the overwrite, because they are read from the folder being
-    replaced.  Returns the touched months.
+    rewritten.  The batch is checkpointed once (it is read three times), and
+    the merged months are checkpointed before the overwrite because they are
+    read from the folder being replaced.  Returns the latest load time of the
+    batch per touched month (empty when the batch is empty).
     """
     batch = batch.select(*SILVER_COLUMNS).checkpoint(eager=True)
-    months = [r[0] for r in batch.select("month").distinct().collect()]
-    if not months:
-        return []
-    current = read_silver(spark, path).where(F.col("month").isin(months))
+    touched = {r[0]: r[1] for r in batch.groupBy("month").agg(F.max("_ingested_at")).collect()}
+    if not touched:
+        return {}
+    current = read_silver(spark, path).where(F.col("month").isin(list(touched)))
     kept = current.join(batch.select(*KEY), KEY, "left_anti")
     merged = kept.unionByName(batch).checkpoint(eager=True)
     write_silver(merged, path)
-    return months
+    return touched
 
 
 def replace_keyed_rows(
