@@ -11,15 +11,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution (runtime
-# coalescing of shuffle partitions and splitting of skewed join partitions),
-# and parquet partition overwrites that leave untouched months alone.
+# Settings every job relies on: UTC timestamps and adaptive execution
+# (runtime coalescing of shuffle partitions and splitting of skewed join
+# partitions).  Month-partition overwrites are chosen per write.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 

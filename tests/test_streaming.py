@@ -83,3 +83,24 @@ def test_monitor_stream_equals_batch_counts(spark, scratch, sf001):
     expected = load_quality(spark.read.parquet(f"{sf001}/ledger_bronze.parquet"))
     got = read_monitor(spark, path)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_late_notice_files_update_routes_without_repeats(spark, scratch, sf001):
+    table = pq.read_table(os.path.join(sf001, "file_notices.parquet"))
+    source = local_path(f"{scratch}/notices")
+    os.makedirs(source, exist_ok=True)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(source, "part-000.parquet"))
+    listing = spark.read.parquet(f"{sf001}/landing_objects.parquet")
+    routes, checkpoint = f"{scratch}/routes", f"{scratch}/_checkpoints/routes"
+    route_notice_stream(spark, f"{scratch}/notices", listing, routes, checkpoint)
+    first = read_routes(spark, routes).count()
+    # the second half, then the whole table again: every notice redelivered
+    pq.write_table(table.slice(half), os.path.join(source, "part-001.parquet"))
+    pq.write_table(table, os.path.join(source, "part-002.parquet"))
+    route_notice_stream(spark, f"{scratch}/notices", listing, routes, checkpoint)
+    got = read_routes(spark, routes)
+    doubled = spark.read.parquet(f"{sf001}/file_notices.parquet")
+    expected = route_file_notices(doubled.unionByName(doubled), listing)
+    assert got.count() >= first
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
