@@ -230,6 +230,32 @@ def reject_reason_counts(rejects: DataFrame) -> DataFrame:
     )
 
 
+RECURRENCE_KEY = ["_raw_month", *KEY[1:]]
+
+
+def reject_recurrence(rejects: DataFrame) -> DataFrame:
+    """Rejected entries that come back load after load: per raw month and
+    code columns (NULLs grouped together), the loads that sent a rejected
+    row, the first and last of them, the rows, and the distinct reason codes
+    sorted.  Only entries rejected in more than one load are listed, which
+    points at sources that keep sending the same bad lines.
+
+    Load times and codes are collected as sets, bounded by the number of
+    loads and codes, and merged before the shuffle."""
+    reasons = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.split("rejection_reason", ", ")))))
+    return (
+        rejects.groupBy(*RECURRENCE_KEY)
+        .agg(
+            F.size(F.collect_set("_ingested_at")).cast("long").alias("loads"),
+            F.min("_ingested_at").alias("first_load"),
+            F.max("_ingested_at").alias("last_load"),
+            F.count(F.lit(1)).alias("rows"),
+            reasons.alias("reasons"),
+        )
+        .where(F.col("loads") > 1)
+    )
+
+
 def company_month_scorecard(silver: DataFrame, rejects: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Per company and month: Silver lines and total, rejects and anomalies.
 

@@ -123,6 +123,11 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.reject_reason_counts(quarantine(_staged(spark, tables_dir)))
 
 
+def reject_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries rejected in more than one load, with their loads and reasons."""
+    return audit.reject_recurrence(quarantine(_staged(spark, tables_dir)))
+
+
 def company_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver lines and total, rejects and anomalies per company and month."""
     silver = _silver(spark, tables_dir)
