@@ -49,18 +49,20 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    folder = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    When ``required`` and the session names none, the warehouse folder of the
+    session (``spark.sql.warehouse.dir``, which a cluster points at shared
+    storage) is used and set as the checkpoint folder."""
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if not folder and required:
+            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerlake"
         if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder and required:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for the "
-            "tables they publish and for checkpoints"
-        )
+            sc.setCheckpointDir(folder)
+            folder = sc.getCheckpointDir()
     return folder
 
 
