@@ -101,13 +101,16 @@ def revision_profile(staged: DataFrame) -> DataFrame:
 
 def period_type_conflicts(staged: DataFrame) -> DataFrame:
     """Keys whose rows carry two or more distinct non-null period types, which
-    Silver collapses into one row; the types sorted, and the key's rows."""
+    Silver collapses into one row; the types sorted, and the key's rows.
+
+    Rows are first counted per key and period type (a hash aggregate), so
+    the list of types is built from at most a few rows per key."""
+    per_type = complete_keys(staged).groupBy(*KEY, "period_type").agg(F.count(F.lit(1)).alias("n"))
     return (
-        complete_keys(staged)
-        .groupBy(*KEY)
+        per_type.groupBy(*KEY)
         .agg(
-            F.sort_array(F.collect_set("period_type")).alias("period_types"),
-            F.count(F.lit(1)).alias("rows"),
+            F.sort_array(F.collect_list("period_type")).alias("period_types"),
+            F.sum("n").cast("long").alias("rows"),
         )
         .where(F.size("period_types") >= 2)
     )
