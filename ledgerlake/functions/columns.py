@@ -102,6 +102,15 @@ def reject_reason(fence: Column) -> Column:
     return F.concat_ws(", ", *rules)
 
 
+def key_window(key: Iterable[str] = KEY, *extra: str) -> list[Column]:
+    """Partition columns for a window over ledger keys: a 64-bit hash of the
+    key first, then the key itself (so equal hashes never merge two keys).
+    The sort behind the window then decides almost every comparison on the
+    hash alone instead of comparing eight strings."""
+    key = list(key)
+    return [F.xxhash64(*[F.col(c) for c in key]).alias("_key_hash"), *[F.col(c) for c in [*key, *extra]]]
+
+
 def version_order() -> list[Column]:
     """Order that puts the version of a key that wins first: latest load, then
     greatest source file, amount and period type, NULLs last."""

@@ -19,6 +19,7 @@ from ledgerlake.functions.columns import (
     finite_sum,
     is_finite,
     is_non_finite,
+    key_window,
     same_amount,
     version_order,
 )
@@ -122,14 +123,14 @@ def key_versions(staged: DataFrame) -> DataFrame:
     previous load: ``_seen`` (an earlier version exists) and ``_previous``
     (its amount).  A group limit before the shuffle keeps one row per key,
     load and task."""
-    per_load = Window.partitionBy(*KEY, "_ingested_at").orderBy(*version_order()[1:])
+    per_load = Window.partitionBy(*key_window(KEY, "_ingested_at")).orderBy(*version_order()[1:])
     versions = (
         complete_keys(staged)
         .withColumn("_pick", F.row_number().over(per_load))
         .where("_pick = 1")
         .select(*KEY, "_ingested_at", "amount")
     )
-    history = Window.partitionBy(*KEY).orderBy("_ingested_at")
+    history = Window.partitionBy(*key_window(KEY)).orderBy("_ingested_at")
     return versions.select(
         *KEY,
         "_ingested_at",

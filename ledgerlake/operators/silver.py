@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import all_present, fence_stats, is_finite, version_order
+from ledgerlake.functions.columns import all_present, fence_stats, is_finite, key_window, version_order
 from ledgerlake.schema import FENCE_SIGMAS, KEY, SILVER_COLUMNS
 
 Clock = dt.datetime | Column | None
@@ -63,9 +63,10 @@ def latest_per_key(df: DataFrame, key: list[str] = KEY) -> DataFrame:
 
     ``row_number() == 1`` is planned with a group limit on both sides of the
     shuffle, so even a key holding a large share of the rows sends at most
-    one row per input task across the network.
+    one row per input task across the network.  The window is partitioned
+    on a hash of the key ahead of the key, which makes its sorts cheap.
     """
-    w = Window.partitionBy(*key).orderBy(*version_order())
+    w = Window.partitionBy(*key_window(key)).orderBy(*version_order())
     return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
