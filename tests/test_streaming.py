@@ -104,3 +104,24 @@ def test_late_notice_files_update_routes_without_repeats(spark, scratch, sf001):
     expected = route_file_notices(doubled.unionByName(doubled), listing)
     assert got.count() >= first
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_continuous_silver_keeps_keys_unique_across_runs(spark, scratch, sf001):
+    from ledgerlake.operators.checks import key_violations
+    from ledgerlake.sources.layers import read_silver
+    from ledgerlake.streaming.silver import bronze_to_silver_stream, read_streamed_rejects
+
+    source = f"{scratch}/bronze"
+    _split_table(sf001, "ledger_bronze", source, 4)
+    silver, rejects, checkpoint = f"{scratch}/silver", f"{scratch}/rejects", f"{scratch}/_checkpoints/silver"
+    bronze_to_silver_stream(spark, source, silver, rejects, checkpoint, max_files_per_trigger=1)
+    first = sorted(read_silver(spark, silver).collect())
+    first_rejects = read_streamed_rejects(spark, rejects).count()
+    bronze_to_silver_stream(spark, source, silver, rejects, checkpoint, max_files_per_trigger=1)
+    assert sorted(read_silver(spark, silver).collect()) == first
+    assert read_streamed_rejects(spark, rejects).count() == first_rejects > 0
+    assert key_violations(read_silver(spark, silver)).count() == 0
+    bronze = spark.read.parquet(f"{sf001}/ledger_bronze.parquet")
+    assert read_silver(spark, silver).select("_ingested_at", "_source_file", "amount").exceptAll(
+        bronze.select("_ingested_at", "_source_file", F.col("raw_value").alias("amount"))
+    ).count() == 0
