@@ -13,12 +13,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution
 # (runtime coalescing of shuffle partitions and splitting of skewed join
-# partitions).  Month-partition overwrites are chosen per write.
+# partitions).  Joins are broadcast only on sizes measured at run time by
+# adaptive execution, never on a planner estimate from file sizes.
+# Month-partition overwrites are chosen per write.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.ui.enabled": "false",
 }
 
