@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.schema import CODE_KEY, FENCE_SIGMAS, KEY, NO_COST_CENTER
 
-_MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
+# Six digits yyyyMM, month 01 to 12, year 0001 or later.
+_MONTH_PATTERN = r"^(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def col(c: str | Column) -> Column:
@@ -22,7 +23,8 @@ def col(c: str | Column) -> Column:
 
 def parse_month(raw: str | Column) -> Column:
     """``yyyyMM`` text to the first day of that month; NULL unless exactly six
-    digits with a month from 01 to 12 (spaces, separators and long text fail)."""
+    digits with a month from 01 to 12 (spaces, separators and long text fail;
+    so does year 0000, which no calendar date has)."""
     raw = col(raw)
     return F.when(raw.rlike(_MONTH_PATTERN), F.try_to_date(raw, "yyyyMM"))
 
