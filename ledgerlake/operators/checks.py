@@ -74,7 +74,7 @@ def quality_report(tables: dict[str, DataFrame], checks=CHECKS) -> DataFrame:
 
 
 def key_violations(silver: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """Rows of a stored Silver that break its contract: one row per NULL key
+    """Rows of a stored Silver that break its rules: one row per NULL key
     column of a row (``not_null(<column>)``, occurrences 1), and one per
     complete key stored more than once (``unique(key)``, its row count)."""
     nulls = (

@@ -75,9 +75,9 @@ def test_finiteness(spark, values):
 
 
 def java_double(text):
-    """What the file reader makes of an amount field (reference behaviour
-    written out for the test: the three special spellings, else a Java
-    double literal with surrounding control characters and spaces trimmed)."""
+    """What the file reader makes of an amount field, written out in Python
+    for the test: the three special spellings, else a Java double literal
+    with surrounding control characters and spaces trimmed."""
     if text in ("NaN",):
         return "nan"
     if text == "Inf":
