@@ -31,11 +31,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 STORED_WORDS = 400_000
 #: White space as the split pattern knows it; Python's own also has 0x1C to 0x1F.
 _RARE_SPACE = r"\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACE = r" \n" + _RARE_SPACE
+WHITE_SPACE = r" \n" + _RARE_SPACE
 _RARE = re.compile(rf"[{_RARE_SPACE}\0]")
 _PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
-    rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    rf"| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
 )
 
 
@@ -108,13 +108,13 @@ class ByteBpe:
         owner = np.repeat(np.arange(len(cuts)), lengths)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         good = self.rules.compatible(tokens[inner], tokens[inner + 1])
-        ids = _each(tokens, lengths)
+        ids = each_word(tokens, lengths)
         failed = np.unique(owner[inner[~good]]).tolist()
         single = np.frombuffer(b"".join(pieces[i] for i in failed), np.uint8)
         merged, counts = self.rules.merge(
             self.byte_ids[single], np.array([len(pieces[i]) for i in failed], np.int64)
         )
-        for i, exact in zip(failed, _each(merged, counts), strict=True):
+        for i, exact in zip(failed, each_word(merged, counts), strict=True):
             ids[i] = exact
         if len(self.store) + len(words) > STORED_WORDS:
             self.store = {}
@@ -144,7 +144,7 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def _each(tokens: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+def each_word(tokens: np.ndarray, lengths: np.ndarray) -> list[bytes]:
     """The tokens of each word as little-endian unsigned 32-bit integers."""
     data, ends = tokens.astype("<u4").tobytes(), [0, *(4 * np.cumsum(lengths)).tolist()]
     return [data[a:b] for a, b in zip(ends, ends[1:])]
