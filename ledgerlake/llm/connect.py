@@ -46,10 +46,14 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionAll(roots)
 
 
-def linked(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def linked(
+    keys: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: float
+) -> tuple[DataFrame, DataFrame]:
     """Verified links a, b among ids that share a key, and their components.
 
-    ``keys`` has ``id`` and ``key``.  ``verify`` takes pairs a, b (a < b) and
+    ``keys`` has ``id``, ``key`` and ``size``, the number of elements of the id's
+    set: sets can only be as similar as the smaller is large against the other,
+    so pairs beyond ``similarity`` are left out untested.  ``verify`` takes pairs a, b (a < b) and
     returns those that truly link.  Each pair is tested once at most.  Ids that
     share a key end up in one component or were tested, unless the search ended
     early because a whole round had added at most one link in a thousand.
@@ -61,10 +65,12 @@ def linked(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[D
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     met = keys.join(shared, "key")
     weight = met.groupBy("id").agg(F.sum("members").alias("met"))
-    rows = met.select("id", "key").join(weight, "id").checkpoint()
+    rows = met.select("id", "key", "size").join(weight, "id").checkpoint()
     rank = F.struct("met", -F.col("id"))
-    chosen = rows.groupBy("key").agg(F.max_by("id", rank).alias("leader"))
-    pairs = rows.join(chosen, "key").where("id != leader")
+    chosen = rows.groupBy("key").agg(F.max_by(F.struct("id", "size"), rank).alias("best"))
+    chosen = chosen.select("key", F.col("best.id").alias("leader"), F.col("best.size").alias("led_size"))
+    alike = F.least("size", "led_size") >= similarity * F.greatest("size", "led_size")
+    pairs = rows.join(chosen, "key").where((F.col("id") != F.col("leader")) & alike)
     pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     tested = pairs.distinct().checkpoint()
     links = verify(tested).checkpoint()
@@ -76,8 +82,10 @@ def linked(keys: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[D
         ends = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         split = named.join(ends.where("low != high").select("key"), "key")
         first = split.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders)
-        first = first.select("key", F.col("id").alias("leader"), F.col("component").alias("led"))
-        apart = split.join(first, "key").where("component != led")
+        first = first.select(
+            "key", F.col("id").alias("leader"), F.col("component").alias("led"), F.col("size").alias("led_size")
+        )
+        apart = split.join(first, "key").where((F.col("component") != F.col("led")) & alike)
         pairs = apart.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         new = pairs.distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
         if new.isEmpty():

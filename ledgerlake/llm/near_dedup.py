@@ -105,8 +105,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     block.column("id"),
                     pa.array([None if e else d.tobytes() for d, e in zip(digest, empty, strict=True)], pa.binary()),
                     pa.array(bands.view(np.int64).tolist(), pa.list_(pa.int64())),
+                    pa.array(np.diff(np.append(0, np.cumsum(counts))[first])),
                 ],
-                ["id", "digest", "bands"],
+                ["id", "digest", "bands", "size"],
             )
 
 
@@ -148,10 +149,11 @@ def near_groups(
     """
     shared_folder(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    signed = rows.mapInArrow(_signed, "id long, digest binary, bands array<long>").checkpoint()
+    signed = rows.mapInArrow(_signed, "id long, digest binary, bands array<long>, size long").checkpoint()
     # Texts with the same shingles are one class, and only its smallest document goes on.
     classes = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("id"))
-    keys = signed.join(classes.select("id"), "id", "left_semi").select("id", F.explode("bands").alias("key"))
+    keys = signed.join(classes.select("id"), "id", "left_semi")
+    keys = keys.select("id", "size", F.explode("bands").alias("key"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -175,7 +177,7 @@ def near_groups(
         flat = [F.col(f"bag_{e}.{f}").alias(f"{f}_{e}") for e in "ab" for f in ("hashes", "counts")]
         return both.select("a", "b", *flat).mapInArrow(similar, "a long, b long")
 
-    links, groups = linked(keys, verify)
+    links, groups = linked(keys, verify, similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     found = classes.join(groups, "id", "left").join(degree, "id", "left")
     found = found.select("digest", F.coalesce("component", "id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
