@@ -21,8 +21,10 @@ from ledgerlake.llm.texts import blocks, mix, span_hashes, utf8
 
 LENGTH = 50
 PIECE = 12
-#: Bytes of text that a bucket holds, about: a text's runs span 3.5 times its size.
-BUCKET_BYTES = 4 << 20
+#: Bytes of text whose runs meet in one bucket, about; runs span 3.5 times as much.
+BUCKET_BYTES = 2 << 20
+#: Bytes of text that a task takes at once.
+TASK_BYTES = 2 << 20
 _NO_BYTE = 255  # never occurs in UTF-8: stands left of a document's first byte
 _RUNS = "bucket long, docs binary, starts binary, sizes binary, packed binary, unpacked long"
 
@@ -65,7 +67,7 @@ def _deal(buckets: int, every: bool):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", TASK_BYTES):
                 data, offsets = utf8(block.column("text"))
                 text, starts, sizes, pieces = suffix_runs(data, offsets)
                 if not len(text):
@@ -74,11 +76,7 @@ def _deal(buckets: int, every: bool):
                 bucket = (mix(pieces) % np.uint64(buckets)).astype(np.int64)
                 known = np.zeros(len(docs), bool)
                 if not every:
-                    key = span_hashes(data, starts, starts + sizes + LENGTH - 1)
-                    order = np.lexsort((docs, key))
-                    first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1]))
-                    smallest = np.repeat(docs[order][first], np.diff(np.append(first, len(order))))
-                    known[order] = docs[order] > smallest
+                    known = _known(span_hashes(data, starts, starts + sizes + LENGTH - 1), docs)
                     bucket[known] = (mix(docs[known].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((known, bucket))
                 text, starts, sizes, docs = text[order], starts[order], sizes[order], docs[order]
@@ -112,6 +110,16 @@ def _deal(buckets: int, every: bool):
     return deal
 
 
+def _known(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Runs that a smaller document among these has too, by their hashes."""
+    order = np.lexsort((docs, keys))
+    first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    smallest = np.repeat(docs[order][first], np.diff(np.append(first, len(order))))
+    known = np.zeros(len(docs), bool)
+    known[order] = docs[order] > smallest
+    return known
+
+
 def common_prefixes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of equally long suffixes (rows of bytes): their order, and
     how many bytes each has in common with the one before."""
@@ -127,20 +135,24 @@ def common_prefixes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def _intervals(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """Of one bucket: for each suffix in an interval its document, start, the
-    interval's number and smallest document, and whether it is maximal to the left."""
+def _opened(table: pa.Table) -> tuple[np.ndarray, ...] | None:
+    """Text, documents, starts and sizes of a bucket's runs."""
     rows = [r for r in table.to_pylist() if r["unpacked"]]
     if not rows:
-        return
+        return None
     docs, starts, sizes = (
         np.concatenate([np.frombuffer(r[c], kind) for r in rows])
         for c, kind in (("docs", np.int64), ("starts", np.int64), ("sizes", np.int32))
     )
     parts = [pa.decompress(r["packed"], r["unpacked"], codec="zstd", asbytes=True) for r in rows]
-    data = np.frombuffer(b"".join(parts), np.uint8)
     spans = sizes.astype(np.int64) + LENGTH
-    at = _ranges(np.cumsum(spans) - spans + 1, sizes.astype(np.int64))
+    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum(spans) - spans + 1, docs, starts, sizes.astype(np.int64)
+
+
+def _intervals(data: np.ndarray, begins: np.ndarray, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Of one bucket's runs: for each suffix in an interval its document, start, the
+    interval's number and smallest document, and whether it is maximal to the left."""
+    at = _ranges(begins, sizes)
     run = np.repeat(np.arange(len(sizes)), sizes)
     keys = span_hashes(data, at, at + LENGTH)
     order = np.argsort(keys)
@@ -161,15 +173,10 @@ def _intervals(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         np.maximum.reduceat(left, first) == _NO_BYTE
     )
     doc = docs[run]
-    start = starts[run] + _place(at, spans, run)
+    start = starts[run] + at - begins[run]
     yield doc, start, number, np.minimum.reduceat(doc, first)[number], diverse[number], counts[number]
 
 
-def _place(at: np.ndarray, spans: np.ndarray, run: np.ndarray) -> np.ndarray:
-    """Which suffix of its run each one is."""
-    return at - (np.cumsum(spans) - spans + 1)[run]
-
-
 def _covered(table: pa.Table) -> pa.Table:
     """Ranges of bytes that a smaller document has too."""
     made = []
@@ -177,7 +184,12 @@ def _covered(table: pa.Table) -> pa.Table:
         if not r["unpacked"]:  # known to repeat a smaller document
             docs, starts = np.frombuffer(r["docs"], np.int64), np.frombuffer(r["starts"], np.int64)
             made.append((docs, starts, starts + np.frombuffer(r["sizes"], np.int32) + LENGTH - 1))
-    for doc, start, _, smallest, _, _ in _intervals(table):
+    if opened := _opened(table):
+        data, begins, docs, starts, sizes = opened
+        known = _known(span_hashes(data, begins, begins + sizes + LENGTH - 1), docs)
+        made.append((docs[known], starts[known], (starts + sizes)[known] + LENGTH - 1))
+        opened = data, begins[~known], docs[~known], starts[~known], sizes[~known]
+    for doc, start, _, smallest, _, _ in _intervals(*opened) if opened else ():
         doc, start = doc[doc > smallest], start[doc > smallest]
         order = np.lexsort((start, doc))
         doc, start = doc[order], start[order]
@@ -192,7 +204,8 @@ def _covered(table: pa.Table) -> pa.Table:
 def _groups(table: pa.Table) -> pa.Table:
     made = [np.zeros((4, 0), np.int64)]
     bucket = table.column("bucket")[0].as_py()
-    for doc, start, number, _, diverse, counts in _intervals(table):
+    opened = _opened(table)
+    for doc, start, number, _, diverse, counts in _intervals(*opened) if opened else ():
         rows = np.stack([np.full(len(doc), bucket), number, doc, start])
         made.append(rows[:, diverse & (counts > 1)])
     return pa.table([pa.array(c) for c in np.concatenate(made, axis=1)], ["bucket", "number", "doc_id", "start"])
