@@ -28,7 +28,7 @@ from ledgerlake.llm.texts import blocks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Words whose tokens a worker keeps; the store is emptied beyond it.
-STORED_WORDS = 400_000
+STORED_WORDS = 250_000
 #: White space as the split pattern knows it; Python's own also has 0x1C to 0x1F.
 _RARE_SPACE = r"\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WHITE_SPACE = r" \n" + _RARE_SPACE

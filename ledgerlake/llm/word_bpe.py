@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from ledgerlake.llm.byte_bpe import WHITE_SPACE, byte_characters, each_word
 from ledgerlake.llm.merges import MergeRules
 
-STORED_WORDS = 400_000
+STORED_WORDS = 250_000
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
 
 
