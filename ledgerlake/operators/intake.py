@@ -16,13 +16,18 @@ from ledgerlake.functions.columns import count_where
 
 PENDING_PREFIX = "pending/"
 LOADABLE_EXTENSION = ".csv"
-_BODY_SCHEMA = "bucket string, name string"
 
 
 def _non_empty(c: Column) -> Column:
     return F.coalesce(c != "", F.lit(False))
 
 
+def _string_field(body: Column, field: str) -> Column:
+    """A field of the parsed body if it is a string, else null."""
+    value = F.try_variant_get(body, f"$.body.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(body, f"$.body.{field}", "string"))
+
+
 def decode_notifications(notices: DataFrame) -> DataFrame:
     """Bucket and object name of every notice that decodes.
 
@@ -37,8 +42,11 @@ def decode_notifications(notices: DataFrame) -> DataFrame:
     from_attributes = _non_empty(attr_bucket) & _non_empty(attr_name)
     raw = F.try_to_binary(F.col("data"), F.lit("base64"))
     text = F.try_validate_utf8(raw.cast("string"))
-    is_object = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-    body = F.when(is_object, F.from_json(text, _BODY_SCHEMA))
+    # The parser ignores what follows a value.  Text that is one value inside an
+    # object and inside an array has nothing behind it.
+    inside = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    body = {field: F.when(alone, _string_field(inside, field)) for field in ("bucket", "name")}
     decoded = notices.select(
         "message_id",
         "publish_time",

@@ -23,29 +23,34 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "ledgerlake",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Build or reuse a session with the settings the jobs expect.
 
-    ``checkpoint_dir`` is only applied when the session has none, as in tests
+    ``master`` and ``shuffle_partitions`` are set only when given, so that a
+    cluster's own settings hold.  ``checkpoint_dir`` is only applied when the session has none, as in tests
     and local runs; on a cluster the shared folder comes from its settings.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for k, v in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(k, v)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     for k, v in SESSION_SETTINGS.items():
-        if k != "spark.ui.enabled":
+        if k.startswith("spark.sql."):
             spark.conf.set(k, v)
     if checkpoint_dir and shared_folder(spark, required=False) is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
@@ -55,15 +60,14 @@ def build_session(
 def shared_folder(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
-    When ``required`` and the session names none, the warehouse folder of the
-    session (``spark.sql.warehouse.dir``, which a cluster points at shared
-    storage) is used and set as the checkpoint folder."""
+    When ``required`` and the session names none, an error says so: a folder
+    that only one machine sees would lose data on a cluster."""
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
         if not folder and required:
-            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerlake"
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()

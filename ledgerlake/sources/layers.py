@@ -10,10 +10,13 @@ per table is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.silver import latest_per_key
 from ledgerlake.schema import KEY, SILVER_COLUMNS, SILVER_SCHEMA
 
 
@@ -41,6 +44,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a table from, and the file-name filter it needs: the
+    table's own folder when it is one, else the parent, filtered to the file."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, None) if fs.getFileStatus(hadoop_path).isDirectory() else (tables_dir, f"{name}.parquet")
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Append the rows to a Parquet folder and return how many were written.
 
@@ -100,12 +112,14 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def high_water_mark(df: DataFrame, column: str = "_ingested_at"):
-    """Greatest load time of a layer as a Python value (None when empty).
+    """Greatest load time of a layer in UTC (None when empty).  It travels as
+    microseconds, so the driver's own time zone cannot shift it.
 
     Read once, before the source is scanned, so that the increment filter
     reaches the Parquet reader as a literal and old files are skipped by
     their statistics."""
-    return df.agg(F.max(column)).first()[0]
+    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def read_increment(source: DataFrame, target: DataFrame, column: str = "_ingested_at") -> DataFrame:
@@ -118,23 +132,30 @@ def read_increment(source: DataFrame, target: DataFrame, column: str = "_ingeste
     return source.where(F.col(column) > F.lit(EPOCH if mark is None else mark).cast("timestamp"))
 
 
-def upsert_silver(spark: SparkSession, path: str, batch: DataFrame) -> dict:
+def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, newest_wins: bool = False) -> dict:
     """Merge a batch of Silver rows into the stored Silver at ``path``.
 
     Stored rows of the touched months whose key is absent from the batch are
     kept, batch rows replace or add the rest, and untouched months are not
     rewritten.  The batch is checkpointed once (it is read three times), and
     the merged months are checkpointed before the overwrite because they are
-    read from the folder being replaced.  Returns the latest load time of the
+    read from the folder being replaced.  With ``newest_wins`` a stored row
+    stays when it is a later version than the batch's, for batches that may
+    arrive out of order.  Returns the latest load time of the
     batch per touched month (empty when the batch is empty).
     """
     batch = batch.select(*SILVER_COLUMNS).checkpoint(eager=True)
     touched = {r[0]: r[1] for r in batch.groupBy("month").agg(F.max("_ingested_at")).collect()}
     if not touched:
         return {}
-    current = read_silver(spark, path).where(F.col("month").isin(list(touched)))
-    kept = current.join(batch.select(*KEY), KEY, "left_anti")
-    merged = kept.unionByName(batch).checkpoint(eager=True)
+    current = read_silver(spark, path)
+    # As text, since Python cannot hand dates before the year 1000 to Spark.
+    current = current.where(F.col("month").isin([F.lit(m.isoformat()).cast("date") for m in touched]))
+    if newest_wins:
+        merged = latest_per_key(current.unionByName(batch)).select(*SILVER_COLUMNS).checkpoint(eager=True)
+    else:
+        kept = current.join(batch.select(*KEY), KEY, "left_anti")
+        merged = kept.unionByName(batch).checkpoint(eager=True)
     write_silver(merged, path)
     return touched
 

@@ -2,7 +2,8 @@
 deduplicated and upserted into Silver, its rejects appended.
 
 Each micro-batch is one incremental run: the fences are computed over the
-batch, and its clock is the latest load time in it.  The Silver upsert is
+batch, and its clock is the latest load time in it.  A load that arrives late
+never replaces a later version of a key.  The Silver upsert is
 idempotent; the rejects of a batch go to a folder named after the batch
 and are overwritten on a retry, so a failed batch that is run again does
 not duplicate them.
@@ -17,7 +18,7 @@ from ledgerlake.operators.quarantine import quarantine
 from ledgerlake.operators.silver import build_silver
 from ledgerlake.operators.staging import stage
 from ledgerlake.schema import BRONZE_SCHEMA, REJECT_SCHEMA
-from ledgerlake.sources.layers import read_layer, upsert_silver
+from ledgerlake.sources.layers import high_water_mark, read_layer, upsert_silver
 
 
 def read_streamed_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
@@ -30,9 +31,9 @@ def _process_batch(spark: SparkSession, silver_path: str, rejects_path: str):
         batch = batch.checkpoint(eager=True)
         if batch.isEmpty():
             return
-        clock = batch.agg(F.max("_ingested_at")).first()[0]
+        clock = high_water_mark(batch)
         staged = stage(batch)
-        upsert_silver(spark, silver_path, build_silver(staged, clock))
+        upsert_silver(spark, silver_path, build_silver(staged, clock), newest_wins=True)
         rejects = quarantine(staged, clock)
         rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
 

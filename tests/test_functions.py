@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import is_finite, is_non_finite, parse_month, recode_cost_center, rounded_percent
-from ledgerlake.sources.extracts import parse_amount
+from ledgerlake.sources.extracts import raw_fields
 
 SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -106,7 +106,7 @@ amount_texts = st.one_of(
 @given(st.lists(amount_texts, min_size=1, max_size=60))
 def test_parse_amount(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(parse_amount(F.col("t"))).collect()]
+    got = [r[0] for r in df.select(F.concat(F.lit("x" + "\t" * 9), F.col("t")).alias("t")).select(raw_fields("t")["raw_value"]).collect()]
     for t, g in zip(texts, got):
         want = java_double(t)
         if want == "nan":
