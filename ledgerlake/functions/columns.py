@@ -90,10 +90,11 @@ def fence_stats(amount: str | Column = "amount", sigmas: int = FENCE_SIGMAS) ->
     ]
 
 
-def reject_reason(fence: Column) -> Column:
+def reject_reason(fence: Column, missing_amounts: bool = False) -> Column:
     """The reason codes that apply to a staged row, joined with ``', '``:
     ``invalid_month``, ``missing_<column>`` in key order, ``non_finite`` and
-    ``outlier`` (a finite |amount| above the fence).  Empty when none applies;
+    ``outlier`` (a finite |amount| above the fence), then ``missing_amount`` if
+    ``missing_amounts`` asks for that rule.  Empty when none applies;
     ``concat_ws`` skips the NULLs of the rules that hold."""
     rules = [F.when(F.col("month").isNull(), F.lit("invalid_month"))]
     rules += [F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in CODE_KEY]
@@ -101,6 +102,8 @@ def reject_reason(fence: Column) -> Column:
     rules.append(
         F.when(is_finite("amount") & (F.abs(F.col("amount")) > fence), F.lit("outlier"))
     )
+    if missing_amounts:
+        rules.append(F.when(F.col("amount").isNull(), F.lit("missing_amount")))
     return F.concat_ws(", ", *rules)
 
 

@@ -7,7 +7,7 @@ window is needed, a window over the small aggregated result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import count_where, rounded_percent
@@ -145,6 +145,25 @@ def monthly_trend(silver: DataFrame) -> DataFrame:
     return silver.groupBy("month").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("row_count"))
 
 
+def phase_comparison(silver: DataFrame) -> DataFrame:
+    """Per company and month, the total of each budget phase (NULL without
+    entries) and the change from one phase to the next."""
+    known = ["B1", "B2", "F1"]
+
+    def total(rows: Column, name: str) -> Column:
+        return F.sum(F.when(rows, F.col("amount"))).alias(name)
+
+    totals = silver.groupBy("company", "month").agg(
+        *[total(F.col("phase") == p, f"{p.lower()}_total") for p in known],
+        total(~F.coalesce(F.col("phase").isin(known), F.lit(False)), "other_total"),
+    )
+    return totals.select(
+        "*",
+        (F.col("b2_total") - F.col("b1_total")).alias("b1_to_b2"),
+        (F.col("f1_total") - F.col("b2_total")).alias("b2_to_f1"),
+    )
+
+
 def top_companies(silver: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` companies with the largest signed total, ties broken by
     company code; ranks 1 to n never repeat.  A distributed top-n, then a

@@ -15,14 +15,21 @@ from ledgerlake.operators.silver import Clock, clock_column, fence_of
 from ledgerlake.schema import FENCE_SIGMAS, REJECT_COLUMNS
 
 
-def with_reject_reason(staged: DataFrame, sigmas: int = FENCE_SIGMAS) -> DataFrame:
+def with_reject_reason(
+    staged: DataFrame, sigmas: int = FENCE_SIGMAS, missing_amounts: bool = False
+) -> DataFrame:
     """Staged rows with ``rejection_reason`` (empty string when none applies)."""
-    return staged.withColumn("rejection_reason", reject_reason(fence_of(staged, sigmas=sigmas)))
+    return staged.withColumn("rejection_reason", reject_reason(fence_of(staged, sigmas=sigmas), missing_amounts))
 
 
-def quarantine(staged: DataFrame, clock: Clock = None, sigmas: int = FENCE_SIGMAS) -> DataFrame:
+def quarantine(
+    staged: DataFrame, clock: Clock = None, sigmas: int = FENCE_SIGMAS, missing_amounts: bool = False
+) -> DataFrame:
     """Rows with an invalid month, a missing key column, a non-finite amount or
     a finite amount beyond the fence, each with its reason codes and
-    ``_rejected_at``.  Repeated rows stay repeated."""
-    flagged = with_reject_reason(staged, sigmas).where(F.col("rejection_reason") != "")
+    ``_rejected_at``.  Repeated rows stay repeated.
+
+    Rows with a complete key and no amount are in neither Silver nor the rejects
+    unless ``missing_amounts`` is set."""
+    flagged = with_reject_reason(staged, sigmas, missing_amounts).where(F.col("rejection_reason") != "")
     return flagged.withColumn("_rejected_at", clock_column(clock, staged)).select(*REJECT_COLUMNS)

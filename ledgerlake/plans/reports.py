@@ -49,6 +49,17 @@ def quarantine_rows(spark: SparkSession, tables_dir: str, clock: dt.datetime | N
     return quarantine(_staged(spark, tables_dir), clock)
 
 
+def strict_quarantine(spark: SparkSession, tables_dir: str, clock: dt.datetime | None = None) -> DataFrame:
+    """Full-refresh rejects with missing amounts as a fault too, so that every
+    Bronze row without an amount is accounted for."""
+    return quarantine(_staged(spark, tables_dir), clock, missing_amounts=True)
+
+
+def phase_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of the budget phases side by side, per company and month."""
+    return marts.phase_comparison(_silver(spark, tables_dir))
+
+
 def silver_as_of(
     spark: SparkSession,
     tables_dir: str,

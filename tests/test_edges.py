@@ -10,7 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.intake import decode_notifications
-from ledgerlake.plans import streams
+from ledgerlake.plans import reports, streams
 from ledgerlake.plans.incremental import refresh_silver
 from ledgerlake.schema import BRONZE_SCHEMA, NOTICE_SCHEMA
 from ledgerlake.sources.extracts import extract_line_issues, parse_extract_lines, read_extracts
@@ -116,3 +116,11 @@ def test_notice_bodies_are_read_strictly(spark):
     ]
     got = decode_notifications(spark.createDataFrame(rows, NOTICE_SCHEMA)).select("message_id", "bucket", "name")
     assert sorted(map(tuple, got.collect())) == [("0", "b", "n.csv"), ("1", "b", "n.csv")]
+
+
+def test_every_missing_amount_is_rejected_on_request(spark, sf001):
+    rejects = reports.strict_quarantine(spark, sf001)
+    missing = spark.read.parquet(f"{sf001}/ledger_bronze.parquet").where("raw_value IS NULL").count()
+    assert rejects.where("amount IS NULL AND rejection_reason LIKE '%missing_amount'").count() == missing > 0
+    plain = reports.quarantine_rows(spark, sf001).where("amount IS NOT NULL")
+    assert rejects.where("amount IS NOT NULL").exceptAll(plain).count() == 0
