@@ -211,16 +211,19 @@ _RECORDS = (
 _DTYPES = {"page_id": "int64", "payload_bytes": "int64", "refers_to": "Int64"}
 
 
+def _page_of(record_id: str) -> int:
+    return int(record_id.removeprefix(f"<{_RECORD_ID}")[:-1])
+
+
 def _parsed(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-    number = lambda field: int(fields[field].removeprefix(f"<{_RECORD_ID}")[:-1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    page_id, kind = number("WARC-Record-ID"), fields["WARC-Type"]
+    page_id, kind = _page_of(fields["WARC-Record-ID"]), fields["WARC-Type"]
     if kind == "revisit":
-        return page_id, fields["WARC-Target-URI"], None, size, digest, kind, number("WARC-Refers-To")
+        return page_id, fields["WARC-Target-URI"], None, size, digest, kind, _page_of(fields["WARC-Refers-To"])
     if base64.b32encode(sha1(payload).digest()).decode() != digest or len(payload) != size:
         raise ValueError(f"the record of page {page_id} is damaged")
     return page_id, fields["WARC-Target-URI"], payload, size, digest, kind, None
