@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.llm.tables import stored
 from ledgerlake.session import shared_folder
 
 PREFIX = 32
@@ -46,11 +47,10 @@ def exact_groups(
     order = F.desc("id") if keep == "largest" else F.asc("id")
     prefix = F.substring("body", 1, PREFIX)
     kind = rows.schema["id"].dataType
-    local = (
+    local = stored(
         rows.repartitionByRange(prefix, F.col("sha"), order)
         .sortWithinPartitions(prefix, F.col("sha"), order)
         .mapInArrow(_runs, _run_schema(kind))
-        .checkpoint()
     )
     best = F.max if keep == "largest" else F.min
     edges = local.where(F.col("edge_body").isNotNull())

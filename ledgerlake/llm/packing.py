@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import word_bpe
+from ledgerlake.llm.tables import stored
 from ledgerlake.llm.texts import blocks
 from ledgerlake.session import shared_folder
 
@@ -120,8 +121,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     fields = [c.split(":")[0] for c in _PIECE.split(", ")]
     items = pieces.select(F.col("length").alias("used"), F.array(F.struct(*fields)).alias("pieces"))
-    rounds = [items.mapInPandas(packed(0), _BINS).checkpoint()]
-    tasks = rounds[0].rdd.getNumPartitions()
+    rounds = [stored(items.mapInPandas(packed(0), _BINS))]
+    tasks = rounds[0].select(F.shiftright("sequence", 32)).distinct().count()
     while tasks > 1:
         left = rounds[-1].where(~F.col("final"))
         fewest = -(-left.count() // TASK_ITEMS)
@@ -130,7 +131,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         tasks = max(1, fewest, -(-tasks // FAN_IN))
         merged = left.repartition(tasks, "sequence").select("used", "pieces")
         rounds[-1] = rounds[-1].where("final")
-        rounds.append(merged.mapInPandas(packed(len(rounds)), _BINS).checkpoint())
+        rounds.append(stored(merged.mapInPandas(packed(len(rounds)), _BINS)))
     placed = reduce(DataFrame.unionAll, rounds)
     before = F.aggregate(
         F.slice("pieces", 1, F.col("at")), F.lit(0).cast("bigint"), lambda total, p: total + p["length"]

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import stored
+
 #: Labelled documents that a model is fitted on, at most.
 FIT_ROWS = 20_000
 #: Words that a model weighs, at most, and labelled documents a word must occur in.
@@ -113,11 +115,10 @@ def fit_severity(
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(fit_rows)
     )
-    sample = (
+    sample = stored(
         docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
         .join(F.broadcast(chosen), "_id")  # fit_rows rows at most
         .mapInPandas(_sample_words, "_id string, _toxic int, _words array<string>")
-        .checkpoint()
     )
     rows = {r["_toxic"]: r["count"] for r in sample.groupBy("_toxic").count().collect()}
     toxic, clean = rows.get(1, 0), rows.get(0, 0)

@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import stored
 from ledgerlake.session import new_run_root
 
 #: Captures in one compressed block of the index.
@@ -95,7 +96,7 @@ def write_archives(marked: DataFrame, folder: str, captured: datetime | None = N
 
     # As text, since pandas would make floats of a column of numbers with nulls.
     rows = marked.withColumn("refers_to", F.col("refers_to").cast("string"))
-    return rows.mapInPandas(write, _CAPTURES).checkpoint()
+    return stored(rows.mapInPandas(write, _CAPTURES))
 
 
 def _record(page_id: int, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
