@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import stored
 from ledgerlake.session import shared_folder
 
 #: Leaders of a shared key in the second round; each later round has as many times more.
@@ -37,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
         up = up.where("u != v").distinct()
         least = up.groupBy("u").agg(F.min("v").alias("m"))
         down = up.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
-        edges = down.where("u != v").distinct().checkpoint()
+        edges = stored(down.where("u != v").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break
@@ -47,14 +48,17 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def linked(
-    keys: DataFrame, verify: Callable[[DataFrame], DataFrame], similarity: float
+    keys: DataFrame,
+    sketches: DataFrame,
+    alike: Callable[[Column, Column], Column],
+    verify: Callable[[DataFrame], DataFrame],
 ) -> tuple[DataFrame, DataFrame]:
     """Verified links a, b among ids that share a key, and their components.
 
-    ``keys`` has ``id``, ``key`` and ``size``, the number of elements of the id's
-    set: sets can only be as similar as the smaller is large against the other,
-    so pairs beyond ``similarity`` are left out untested.  ``verify`` takes pairs a, b (a < b) and
-    returns those that truly link.  Each pair is tested once at most.  Ids that
+    ``keys`` has ``id`` and ``key``, ``sketches`` an ``id`` and a small ``sketch``
+    of it.  Pairs whose two sketches are not ``alike`` cannot link and are left
+    out untested.  ``verify`` takes pairs a, b (a < b) and returns those that truly
+    link.  Each pair is tested once at most.  Ids that
     share a key end up in one component or were tested, unless the search ended
     early because a whole round had added at most one link in a thousand.
 
@@ -65,15 +69,15 @@ def linked(
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     met = keys.join(shared, "key")
     weight = met.groupBy("id").agg(F.sum("members").alias("met"))
-    rows = met.select("id", "key", "size").join(weight, "id").checkpoint()
+    rows = stored(met.select("id", "key").join(weight.join(sketches, "id"), "id"))
     rank = F.struct("met", -F.col("id"))
-    chosen = rows.groupBy("key").agg(F.max_by(F.struct("id", "size"), rank).alias("best"))
-    chosen = chosen.select("key", F.col("best.id").alias("leader"), F.col("best.size").alias("led_size"))
-    alike = F.least("size", "led_size") >= similarity * F.greatest("size", "led_size")
-    pairs = rows.join(chosen, "key").where((F.col("id") != F.col("leader")) & alike)
+    chosen = rows.groupBy("key").agg(F.max_by(F.struct("id", "sketch"), rank).alias("best"))
+    chosen = chosen.select("key", F.col("best.id").alias("leader"), F.col("best.sketch").alias("led_sketch"))
+    may_link = alike(F.col("sketch"), F.col("led_sketch"))
+    pairs = rows.join(chosen, "key").where((F.col("id") != F.col("leader")) & may_link)
     pairs = pairs.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    tested = pairs.distinct().checkpoint()
-    links = verify(tested).checkpoint()
+    tested = stored(pairs.distinct())
+    links = stored(verify(tested))
     groups = components(links)
     leaders = MORE_LEADERS
     order = Window.partitionBy("key").orderBy(F.desc("met"), "id")
@@ -83,14 +87,14 @@ def linked(
         split = named.join(ends.where("low != high").select("key"), "key")
         first = split.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders)
         first = first.select(
-            "key", F.col("id").alias("leader"), F.col("component").alias("led"), F.col("size").alias("led_size")
+            "key", F.col("id").alias("leader"), F.col("component").alias("led"), F.col("sketch").alias("led_sketch")
         )
-        apart = split.join(first, "key").where((F.col("component") != F.col("led")) & alike)
+        apart = split.join(first, "key").where((F.col("component") != F.col("led")) & may_link)
         pairs = apart.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-        new = pairs.distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
+        new = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
         if new.isEmpty():
             return links, groups
-        found = verify(new).checkpoint()
+        found = stored(verify(new))
         gain = found.count()
         if gain:
             links = links.unionAll(found)
@@ -98,3 +102,9 @@ def linked(
         if gain <= LAST_GAIN * links.count():
             return links, groups
         tested, leaders = tested.unionAll(new), leaders * MORE_LEADERS
+
+
+def sizes_alike(a: Column, b: Column, similarity: float) -> Column:
+    """Whether sets of these sizes can be so similar: the smaller at its best lies
+    whole in the larger."""
+    return F.least(a, b) >= similarity * F.greatest(a, b)

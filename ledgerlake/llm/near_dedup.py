@@ -9,13 +9,15 @@ similarity.  Bands of slots find candidates, and the multisets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.connect import linked
+from ledgerlake.llm.connect import linked, sizes_alike
+from ledgerlake.llm.tables import stored
 from ledgerlake.llm.texts import blocks, mix, shingles, utf8
 from ledgerlake.session import shared_folder
 
@@ -24,6 +26,10 @@ SIMILARITY = 0.8
 #: A pair at the least similarity is missed with a chance of 5 in 100,000.
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
+#: Chance at most that a pair at the least similarity shares too few slots to be compared.
+TOO_FEW_SLOTS = 1e-5
+#: Slots whose last four bits fill one 64-bit number.
+PACKED = 16
 
 
 def multisets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,13 +91,42 @@ def bag_minhash(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray, slot
     return winner.reshape(texts, slots)
 
 
+def packed_slots(signs: np.ndarray) -> np.ndarray:
+    """The last four bits of each slot, in 64-bit numbers; one row per text."""
+    wide = np.zeros((len(signs), -(-signs.shape[1] // PACKED), PACKED), np.uint64)
+    wide.reshape(len(signs), -1)[:, : signs.shape[1]] = signs & np.uint64(15)
+    return np.bitwise_or.reduce(wide << np.arange(0, 64, 4, dtype=np.uint64), axis=2).view(np.int64)
+
+
+def least_shared(similarity: float, slots: int = SLOTS) -> int:
+    """Slots that a pair of this similarity shares, but for a chance of
+    ``TOO_FEW_SLOTS``: slots are independent, so their number is binomial."""
+    shared, chance = 0, (1 - similarity) ** slots
+    while chance <= TOO_FEW_SLOTS:
+        shared += 1
+        chance += comb(slots, shared) * similarity**shared * (1 - similarity) ** (slots - shared)
+    return shared
+
+
+def slots_differing(a: Column, b: Column, slots: int = SLOTS) -> Column:
+    """How many slots differ between two arrays made by ``packed_slots``."""
+    total = F.lit(0)
+    for i in range(-(-slots // PACKED)):
+        bits = a[i].bitwiseXOR(b[i])
+        for step in (1, 2):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        total += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A digest of each text's multiset, and a key for each band."""
+    """A digest of each text's multiset, a key for each band, and a sketch."""
     salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
         for block in blocks(batch, "text"):
             hashes, counts, first = multisets(*utf8(block.column("text")))
-            signs = bag_minhash(hashes, counts, first).reshape(-1, BANDS, BAND_SLOTS)
+            flat = bag_minhash(hashes, counts, first)
+            signs = flat.reshape(-1, BANDS, BAND_SLOTS)
             bands = np.zeros(signs.shape[:2], np.uint64) + salt
             for i in range(BAND_SLOTS):
                 bands = mix(bands * np.uint64(0xD6E8FEB86659FD93) + signs[:, :, i])
@@ -106,8 +141,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([None if e else d.tobytes() for d, e in zip(digest, empty, strict=True)], pa.binary()),
                     pa.array(bands.view(np.int64).tolist(), pa.list_(pa.int64())),
                     pa.array(np.diff(np.append(0, np.cumsum(counts))[first])),
+                    pa.array(packed_slots(flat).tolist(), pa.list_(pa.int64())),
                 ],
-                ["id", "digest", "bands", "size"],
+                ["id", "digest", "bands", "size", "slots"],
             )
 
 
@@ -149,16 +185,23 @@ def near_groups(
     """
     shared_folder(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    signed = rows.mapInArrow(_signed, "id long, digest binary, bands array<long>, size long").checkpoint()
+    signed = rows.mapInArrow(_signed, "id long, digest binary, bands array<long>, size long, slots array<long>")
+    signed = stored(signed)
     # Texts with the same shingles are one class, and only its smallest document goes on.
     classes = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("id"))
-    keys = signed.join(classes.select("id"), "id", "left_semi")
-    keys = keys.select("id", "size", F.explode("bands").alias("key"))
+    alone = signed.join(classes.select("id"), "id", "left_semi")
+    keys = alone.select("id", F.explode("bands").alias("key"))
+    sketches = alone.select("id", F.struct("size", "slots").alias("sketch"))
+    most_differing = SLOTS - least_shared(similarity)
+
+    def alike(a: Column, b: Column) -> Column:
+        few = slots_differing(a["slots"], b["slots"]) <= most_differing
+        return sizes_alike(a["size"], b["size"], similarity) & few
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         bags = rows.join(ids, "id", "left_semi").mapInArrow(_bags, "id long, hashes binary, counts binary")
-        bags = bags.checkpoint()
+        bags = stored(bags)
         both = pairs
         for end in "ab":
             own = bags.select(F.col("id").alias(end), F.struct("hashes", "counts").alias(f"bag_{end}"))
@@ -177,7 +220,7 @@ def near_groups(
         flat = [F.col(f"bag_{e}.{f}").alias(f"{f}_{e}") for e in "ab" for f in ("hashes", "counts")]
         return both.select("a", "b", *flat).mapInArrow(similar, "a long, b long")
 
-    links, groups = linked(keys, verify, similarity)
+    links, groups = linked(keys, sketches, alike, verify)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     found = classes.join(groups, "id", "left").join(degree, "id", "left")
     found = found.select("digest", F.coalesce("component", "id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tests.llm.rows import SCHEMA, WORD, corpus
 
 from ledgerlake.llm import connect, exact_dedup, fuzzy_lines, near_dedup, passages, repeats
@@ -151,3 +152,14 @@ def test_empty_tables(spark):
         passages.shared_passages,
     ):
         assert search(none).count() == 0
+
+
+def test_slots_of_similar_pairs_are_counted_from_packed_bits(spark):
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 1 << 63, (20, near_dedup.SLOTS)).astype(np.uint64)
+    b = np.where(rng.random(a.shape) < 0.8, a, a + np.uint64(1))
+    rows = list(zip(near_dedup.packed_slots(a).tolist(), near_dedup.packed_slots(b).tolist(), (a != b).sum(axis=1).tolist()))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, n int")
+    assert found.where(near_dedup.slots_differing(F.col("a"), F.col("b")) != F.col("n")).isEmpty()
+    assert near_dedup.least_shared(1.0) == near_dedup.SLOTS
+    assert near_dedup.least_shared(0.0) == 0
