@@ -136,6 +136,46 @@ def test_shared_passages(spark):
     assert len(cut) == len(texts) and cut[0]["body"] == "c"
 
 
+@pytest.mark.parametrize("between", [15, 100])
+def test_passages_around_different_words_are_found_apart(spark, between):
+    rng = np.random.default_rng(2)
+    front, back, *bodies = (
+        [f"w{n}" for n in rng.integers(0, 1 << 40, size)] for size in (100, 100, between, between)
+    )
+    rows = [(i, " ".join([*front, *body, *back])) for i, body in enumerate(bodies)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.shared_passages(docs)
+    spans = {(r["doc_id"], r["start"], r["stop"], r["other_start"], r["other_stop"]) for r in found.collect()}
+    end = 200 + between
+    assert spans == {(1, 0, 100, 0, 100), (1, end - 100, end, end - 100, end)}
+    cut = {r["doc_id"]: r["text"].split() for r in passages.without_passages(docs, found).collect()}
+    assert cut[1] == bodies[1]
+
+
+def test_alignment_is_a_longest_common_subsequence(monkeypatch):
+    rng = np.random.default_rng(4)
+    for bits in (1 << 28, 200):
+        monkeypatch.setattr(passages, "_TABLE_BITS", bits)
+        for _ in range(50):
+            x, y = rng.integers(0, 6, rng.integers(0, 60)), rng.integers(0, 6, rng.integers(0, 60))
+            i, j = passages._common(x, y)
+            longest = np.zeros((len(x) + 1, len(y) + 1), int)
+            for a, b in np.ndindex(len(x), len(y)):
+                longest[a + 1, b + 1] = (
+                    longest[a, b] + 1 if x[a] == y[b] else max(longest[a, b + 1], longest[a + 1, b])
+                )
+            assert len(i) == len(j) == longest[-1, -1] and (x[i] == y[j]).all()
+            assert (np.diff(i) > 0).all() and (np.diff(j) > 0).all()
+
+
+def test_changes_in_a_row_leave_one_passage():
+    x = np.arange(100)
+    for same, other in ((20, 10), (40, 20)):  # neither side is a passage alone
+        size = 2 * same + other
+        y = np.concatenate([x[:same], np.arange(500, 500 + other), x[same + other : size]])
+        assert passages._aligned(x[:size], y, (0, 0), (size, size)) == [(0, size, 0, size, 0.8)]
+
+
 def test_chains_prefer_order_and_small_gaps():
     assert passages.chains([0, 10, 20, 30], [5, 15, 25, 35]) == [(0, 30, 5, 35)]
     assert sorted(passages.chains([0, 10, 500, 510], [0, 10, 20, 30])) == [(0, 10, 0, 10), (500, 510, 20, 30)]
