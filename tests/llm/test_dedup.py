@@ -152,6 +152,22 @@ def test_passages_around_different_words_are_found_apart(spark, between):
     assert cut[1] == bodies[1]
 
 
+def test_passages_with_scattered_changes_are_found(spark):
+    rng = np.random.default_rng(6)
+    rows, want = [], set()
+    for n in range(60):
+        a, b = ([f"w{k}" for k in rng.integers(0, 1 << 40, 130)] for _ in range(2))
+        passage = a[40:90]
+        every = {0: range(2, 50, 5), 1: range(3, 50, 6)}.get(n)
+        for k in every or rng.choice(np.arange(1, 49), 10, replace=False):
+            passage[k] = f"other{k}"
+        b[40:90] = passage
+        rows += [(2 * n, " ".join(a)), (2 * n + 1, " ".join(b))]
+        want.add((2 * n + 1, 2 * n))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == want and len(found) == len(want)
+
+
 def test_alignment_is_a_longest_common_subsequence(monkeypatch):
     rng = np.random.default_rng(4)
     for bits in (1 << 28, 200):
