@@ -27,7 +27,7 @@ from ledgerlake.llm.merges import MergeRules
 from ledgerlake.llm.texts import blocks
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Words whose tokens a worker keeps; the store is emptied beyond it.
+#: Words whose tokens a worker keeps; beyond it, the store is emptied before the next texts.
 STORED_WORDS = 250_000
 #: White space as the split pattern knows it; Python's own also has 0x1C to 0x1F.
 _RARE_SPACE = r"\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -116,8 +116,6 @@ class ByteBpe:
         )
         for i, exact in zip(failed, each_word(merged, counts), strict=True):
             ids[i] = exact
-        if len(self.store) + len(words) > STORED_WORDS:
-            self.store = {}
         for word, ps in zip(words, which, strict=True):
             self.store[word] = b"".join([ids[i] for i in ps])
 
@@ -130,11 +128,11 @@ class ByteBpe:
             ]
             for t in texts
         ]
-        new = {w for ps in parts for p in ps if not isinstance(p, str) for w in p} - self.store.keys()
+        words = {w for ps in parts for p in ps if not isinstance(p, str) for w in p}
+        new = words - self.store.keys()
+        if len(self.store) + len(new) > STORED_WORDS:
+            self.store, new = {}, words
         self.learn(new)
-        missing = {w for ps in parts for p in ps if not isinstance(p, str) for w in p} - self.store.keys()
-        if missing:  # the store was emptied meanwhile
-            self.learn(missing)
         ids = self.store.__getitem__
         special = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         return [b"".join(special[p] if isinstance(p, str) else b"".join(map(ids, p)) for p in ps) for ps in parts]

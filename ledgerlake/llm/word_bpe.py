@@ -69,17 +69,18 @@ class WordBpe:
         ends = np.cumsum(lengths) - 1
         tokens[ends] = self.last[data[ends]]
         ids = each_word(*self.rules.merge(tokens, lengths))
-        if len(self.store) + len(words) > STORED_WORDS:
-            self.store = {}
         for word, ps in zip(words, plan, strict=True):
             self.store[word] = b"".join(ids[p] if p >= 0 else np.array([-1 - p], "<u4").tobytes() for p in ps)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        for _ in range(2):  # once more if the store was emptied meanwhile
-            if new := {w for ws in words for w in ws} - self.store.keys():
-                self.learn(sorted(new))
+        every = {w for ws in words for w in ws}
+        new = every - self.store.keys()
+        if len(self.store) + len(new) > STORED_WORDS:
+            self.store, new = {}, every
+        if new:
+            self.learn(sorted(new))
         return [b"".join(map(self.store.__getitem__, ws)) for ws in words]
 
 

@@ -31,6 +31,17 @@ def test_ids_equal_the_library(encoder, path):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(path).encode(texts)] == want
 
 
+@pytest.mark.parametrize("module, path", [(byte_bpe, PATHS[byte_bpe]), (word_bpe, PATHS[packing])], ids=["bytes", "words"])
+def test_one_text_may_have_more_words_than_the_store(monkeypatch, module, path):
+    monkeypatch.setattr(module, "STORED_WORDS", 10)
+    encoder = (module.ByteBpe if module is byte_bpe else module.WordBpe)(path)
+    numbers = [f"n{i}" for i in range(40)]
+    library = Tokenizer.from_file(path)
+    for text in (" ".join(numbers[:8]), " ".join(numbers), "n3 n4"):
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
+
+
 def test_documents_survive_a_round_trip(spark):
     texts, docs = corpus(spark)
     got = {r["doc_id"]: r["decoded"] for r in byte_bpe.encode_documents(docs, PATHS[byte_bpe]).collect()}
