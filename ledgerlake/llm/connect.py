@@ -2,8 +2,8 @@
 
 Neither ever lists all pairs of a group.  Members of a shared key are compared
 with a few leaders; members that end up in one component need no further test,
-and only pairs of different components are tried with more leaders, until that
-hardly finds a link any more.
+and only pairs of different components are tried with more leaders, until no
+untested pair is left.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from ledgerlake.session import shared_folder
 
 #: Leaders of a shared key in the second round; each later round has as many times more.
 MORE_LEADERS = 4
-#: The search ends with a round that adds no more than this share of all links.
-LAST_GAIN = 0.001
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -59,8 +57,7 @@ def linked(
     of it.  Pairs whose two sketches are not ``alike`` cannot link and are left
     out untested.  ``verify`` takes pairs a, b (a < b) and returns those that truly
     link.  Each pair is tested once at most.  Ids that
-    share a key end up in one component or were tested, unless the search ended
-    early because a whole round had added at most one link in a thousand.
+    share a key end up in one component or were tested.
 
     An id leads its keys if it meets the most others over all keys: the text
     that many copies were made from, each with its own changes, meets more of
@@ -93,15 +90,16 @@ def linked(
         pairs = apart.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         new = stored(pairs.distinct().join(tested, ["a", "b"], "left_anti"))
         if new.isEmpty():
-            return links, groups
-        found = stored(verify(new))
-        gain = found.count()
-        if gain:
-            links = links.unionAll(found)
-            groups = components(links)
-        if gain <= LAST_GAIN * links.count():
-            return links, groups
-        tested, leaders = tested.unionAll(new), leaders * MORE_LEADERS
+            # Leaders that were all tested say nothing of the members after them.
+            if split.groupBy("key").count().where(F.col("count") > leaders).isEmpty():
+                return links, groups
+        else:
+            found = stored(verify(new))
+            if not found.isEmpty():
+                links = links.unionAll(found)
+                groups = components(links)
+            tested = tested.unionAll(new)
+        leaders *= MORE_LEADERS
 
 
 def sizes_alike(a: Column, b: Column, similarity: float) -> Column:

@@ -83,6 +83,14 @@ def test_components(spark):
     assert {r["id"]: r["component"] for r in got.collect()} == groups_of(links, {x for p in links for x in p})
 
 
+def test_links_far_from_all_leaders_are_found(spark):
+    keys = spark.range(30).selectExpr("id", "1L AS key")
+    sketches = spark.range(30).selectExpr("id", "0 AS sketch")
+    links, groups = connect.linked(keys, sketches, lambda a, b: a == b, lambda pairs: pairs.where("a = 28 AND b = 29"))
+    assert [tuple(r) for r in links.collect()] == [(28, 29)]
+    assert {tuple(r) for r in groups.collect()} == {(28, 28), (29, 28)}
+
+
 def test_similar_lines(spark):
     texts, docs = corpus(spark)
     lines = [
