@@ -37,7 +37,8 @@ def exact_groups(
     ``text_sha256`` of the normalised text.
 
     A null text counts as empty, and empty texts are equal.  Other columns are
-    not read.  Identifiers must be unique; an empty table gives no rows.
+    not read.  Of rows that repeat both identifier and text, one is kept; an empty
+    table gives no rows.
     """
     body = F.coalesce(normalise(F.col(text_col)), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), body.alias("body")).withColumn(
@@ -65,7 +66,8 @@ def exact_groups(
         F.col("id").alias(id_col),
         keep_id.alias("keep_id"),
         F.coalesce("all_size", "group_size").alias("group_size"),
-        (F.col("id") == keep_id).alias("kept"),
+        # Rows of one identifier and text are in one range, next to each other.
+        (F.col("first") & (F.col("id") == keep_id)).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )
 
@@ -74,6 +76,7 @@ def _run_schema(kind: T.DataType) -> T.StructType:
     return T.StructType(
         [
             T.StructField("id", kind),
+            T.StructField("first", T.BooleanType()),
             T.StructField("keep_id", kind),
             T.StructField("group_size", T.LongType()),
             T.StructField("sha", T.StringType()),
@@ -98,6 +101,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch(
             [
                 run,
+                pa.array(np.arange(n) == 0),
                 pa.repeat(run[0], n),
                 pa.repeat(pa.scalar(n, pa.int64()), n),
                 pa.repeat(pa.scalar(sha, pa.string()), n),
@@ -105,7 +109,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.repeat(pa.scalar(edge, pa.int32()), n),
                 pa.array(texts, pa.string()),
             ],
-            names=["id", "keep_id", "group_size", "sha", "part", "edge", "edge_body"],
+            names=["id", "first", "keep_id", "group_size", "sha", "part", "edge", "edge_body"],
         )
 
     for batch in batches:
@@ -133,6 +137,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 [
                     now[span],
+                    pa.array(np.isin(np.arange(cuts[at], cuts[-2]), cuts)),
                     now.take(pa.array(np.repeat(cuts[at:-2], sizes))),
                     pa.array(np.repeat(sizes, sizes).astype(np.int64)),
                     digests[span],
@@ -140,7 +145,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.nulls(n, pa.int32()),
                     pa.nulls(n, pa.string()),
                 ],
-                names=["id", "keep_id", "group_size", "sha", "part", "edge", "edge_body"],
+                names=["id", "first", "keep_id", "group_size", "sha", "part", "edge", "edge_body"],
             )
         last = int(cuts[-2])
         sha, body, ids = digests[last].as_py(), texts[last].as_py(), [now[last:]]
@@ -148,9 +153,19 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close(0 if number == 0 else 1)
 
 
-def deduplicated(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return docs.join(groups.where("kept").select(id_col), id_col, "left_semi").select(*docs.columns)
+def deduplicated(
+    docs: DataFrame,
+    groups: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    normalise: Callable[[Column], Column] = lambda text: text,
+) -> DataFrame:
+    """The documents that stay, with all their columns: one row for each that
+    ``groups``, made with the same ``normalise``, has as kept."""
+    sha = F.sha2(F.coalesce(normalise(F.col(text_col)), F.lit("")), 256)
+    kept = groups.where("kept").select(id_col, F.col("text_sha256").alias("_sha"))
+    rows = docs.withColumn("_sha", sha).join(kept, [id_col, "_sha"], "left_semi")
+    return rows.dropDuplicates([id_col, "_sha"]).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

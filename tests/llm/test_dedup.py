@@ -52,6 +52,15 @@ def test_one_text_over_many_ranges(spark):
     assert got.where("kept").count() == 1
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "b"), (3, "a"), (4, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for keep, want in (("smallest", [(1, "a"), (3, "b"), (4, "c")]), ("largest", [(3, "a"), (3, "b"), (4, "c")])):
+        groups = exact_dedup.exact_groups(docs, keep=keep)
+        assert groups.count() == len(rows) and groups.where("kept").count() == 3
+        assert sorted(tuple(r) for r in exact_dedup.deduplicated(docs, groups).collect()) == want
+
+
 def test_near_groups(spark):
     texts, docs = corpus(spark)
     bags = []
