@@ -63,6 +63,40 @@ def test_reader_and_parser_agree_on_odd_lines(spark, scratch):
     assert issues[5] == ["too_few_fields", "empty_field"]
 
 
+def _lines(spark, lines):
+    schema = "source_file string, line_number long, line binary"
+    return spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], schema)
+
+
+def test_each_line_is_parsed_twice_at_most(spark):
+    issues = extract_line_issues(_lines(spark, LINES))
+    plan = issues._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("from_csv") <= 2
+
+
+def test_very_wide_lines_and_control_bytes(spark, scratch):
+    # Made-up lines: far more fields than the reader's usual limit, and fields ending in byte 1.
+    lines = _lines(spark, [
+        b"202601" + b"\t" * 25_000,
+        b"202601" + b"\t" * 250_000,
+        b"202601\ta\x01\tp\tb\tc\td\te\tf\tg\t1.5",
+        b"202601\ta\x01\tp\tb\tc\td\te\tf\tg\t1.5\tx\x01",
+    ])
+    issues = {r["line_number"]: r["issues"] for r in extract_line_issues(lines).collect()}
+    assert issues == {
+        0: ["too_many_fields", "empty_field"], 1: ["too_many_fields", "empty_field"], 3: ["too_many_fields"]
+    }
+    parsed = {r["line_number"]: r for r in parse_extract_lines(lines).collect()}
+    assert len(parsed) == 4
+    assert (parsed[0]["raw_month"], parsed[0]["raw_value"]) == ("202601", None)
+    assert (parsed[2]["raw_entity_org"], parsed[2]["raw_value"]) == ("a\x01", 1.5)
+    folder = scratch.removeprefix("file:")
+    os.makedirs(folder)
+    with open(f"{folder}/wide.csv", "wb") as out:
+        out.write(b"202601" + b"\t" * 25_000 + b"\n202602\n")
+    assert sorted(r["raw_month"] for r in read_extracts(spark, folder).collect()) == ["202601", "202602"]
+
+
 def ledger(spark, rows):
     """Bronze rows of account a from (month, amount, load time), and of two more
     accounts near it, since a fence needs several amounts."""
