@@ -22,10 +22,14 @@ def _non_empty(c: Column) -> Column:
     return F.coalesce(c != "", F.lit(False))
 
 
+# JSON proper: no quotes but double ones.
+_JSON = {"allowSingleQuotes": "false"}
+
+
 def _string_field(body: Column, field: str) -> Column:
     """A field of the parsed body if it is a string, else null."""
-    value = F.try_variant_get(body, f"$.body.{field}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(body, f"$.body.{field}", "string"))
+    value = body[field]
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def decode_notifications(notices: DataFrame) -> DataFrame:
@@ -35,7 +39,8 @@ def decode_notifications(notices: DataFrame) -> DataFrame:
     non-empty, otherwise both from the body: base64, then UTF-8 text holding
     a JSON object with string fields ``bucket`` and ``name``.  A notice whose
     body is missing, not base64, not UTF-8, not a JSON object, or lacks either
-    field is dropped.  Redelivered messages stay separate rows.
+    field is dropped; of a repeated field the last value counts.  Redelivered
+    messages stay separate rows.
     """
     attr_bucket = F.try_element_at("attributes", F.lit("bucketId"))
     attr_name = F.try_element_at("attributes", F.lit("objectId"))
@@ -44,8 +49,9 @@ def decode_notifications(notices: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(raw.cast("string"))
     # The parser ignores what follows a value.  Text that is one value inside an
     # object and inside an array has nothing behind it.
-    inside = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit("}"))
+    inside = F.from_json(wrapped, "body struct<bucket: variant, name: variant>", _JSON)["body"]
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _JSON).isNotNull()
     body = {field: F.when(alone, _string_field(inside, field)) for field in ("bucket", "name")}
     decoded = notices.select(
         "message_id",

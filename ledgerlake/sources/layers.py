@@ -11,13 +11,14 @@ per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators.silver import latest_per_key
-from ledgerlake.schema import KEY, SILVER_COLUMNS, SILVER_SCHEMA
+from ledgerlake.schema import EPOCH, KEY, SILVER_COLUMNS, SILVER_SCHEMA
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -91,14 +92,11 @@ def write_silver(df: DataFrame, path: str, only_present_months: bool = True) ->
     partition overwrite) unless ``only_present_months`` is false, as in a
     full refresh that replaces the whole table.
 
-    Rows are hashed on (month, company, profit center, account) rather than
-    on the month alone, so a month, or a company within it, holding a large
-    share of the rows is written by many tasks, each producing files sorted
-    by company and profit center.  Hashing needs no sampling pass over the
-    data, unlike range partitioning."""
+    Rows are rebalanced by month: adaptive execution joins small months in one
+    task and splits a large one over several, by their measured sizes."""
     (
         df.select(*SILVER_COLUMNS)
-        .repartition("month", "company", "profit_center", "account")
+        .hint("rebalance", "month")
         .sortWithinPartitions("month", "company", "profit_center")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_present_months else "static")
@@ -107,6 +105,23 @@ def write_silver(df: DataFrame, path: str, only_present_months: bool = True) ->
     )
 
 
+def in_months(months: Iterable[dt.date]) -> Column:
+    """Whether a row's month is one of these; prunes the other months' folders."""
+    # As text, since Python cannot hand dates before the year 1000 to Spark.
+    return F.col("month").isin([F.lit(m.isoformat()).cast("date") for m in months])
+
+
+def rewrite_months(spark: SparkSession, path: str, months: list[dt.date], rows: DataFrame) -> None:
+    """Replace the given months of the stored Silver by ``rows``, which may have been
+    read from it.  A month without rows is left empty."""
+    rows = rows.select(*SILVER_COLUMNS).checkpoint(eager=True)
+    write_silver(rows, path)
+    left = {r[0] for r in rows.select("month").distinct().collect()}
+    for month in months:
+        if month not in left:
+            rows.limit(0).drop("month").write.mode("overwrite").parquet(f"{path}/month={month.isoformat()}")
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return read_layer(spark, path, SILVER_SCHEMA)
 
@@ -118,16 +133,18 @@ def high_water_mark(df: DataFrame, column: str = "_ingested_at"):
     Read once, before the source is scanned, so that the increment filter
     reaches the Parquet reader as a literal and old files are skipped by
     their statistics."""
-    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
-    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    return from_micros(df.agg(F.unix_micros(F.max(column))).first()[0])
+
+
+def from_micros(micros: int | None) -> dt.datetime | None:
+    """The UTC time that is so many microseconds after the epoch."""
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
 
 
 def read_increment(source: DataFrame, target: DataFrame, column: str = "_ingested_at") -> DataFrame:
     """Rows of ``source`` strictly newer than the target's greatest ``column``
     (the epoch when the target is empty).  The mark is read first and applied
     as a literal, so the filter reaches the source's Parquet scan."""
-    from ledgerlake.schema import EPOCH
-
     mark = high_water_mark(target, column)
     return source.where(F.col(column) > F.lit(EPOCH if mark is None else mark).cast("timestamp"))
 
@@ -145,12 +162,11 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, newest_wins:
     batch per touched month (empty when the batch is empty).
     """
     batch = batch.select(*SILVER_COLUMNS).checkpoint(eager=True)
-    touched = {r[0]: r[1] for r in batch.groupBy("month").agg(F.max("_ingested_at")).collect()}
+    latest = batch.groupBy("month").agg(F.unix_micros(F.max("_ingested_at")))
+    touched = {r[0]: from_micros(r[1]) for r in latest.collect()}
     if not touched:
         return {}
-    current = read_silver(spark, path)
-    # As text, since Python cannot hand dates before the year 1000 to Spark.
-    current = current.where(F.col("month").isin([F.lit(m.isoformat()).cast("date") for m in touched]))
+    current = read_silver(spark, path).where(in_months(touched))
     if newest_wins:
         merged = latest_per_key(current.unionByName(batch)).select(*SILVER_COLUMNS).checkpoint(eager=True)
     else:
@@ -160,14 +176,16 @@ def upsert_silver(spark: SparkSession, path: str, batch: DataFrame, newest_wins:
     return touched
 
 
-def replace_keyed_rows(
-    spark: SparkSession, path: str, updates: DataFrame, key: list[str], schema: T.StructType
-) -> None:
-    """Replace the rows of a small keyed table whose key is in ``updates`` and
-    add the new ones (routing and monitoring tables: one row per object or
-    per load).  The merged table is checkpointed before it overwrites the
-    folder it was read from."""
-    updates = updates.select(*schema.fieldNames())
-    current = read_layer(spark, path, schema)
-    merged = current.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+def write_updates(updates: DataFrame, path: str, batch: int) -> None:
+    """Store the rows that a micro-batch updated, in a folder of their own.  A batch
+    that died and runs again replaces its own folder only, so no other row is lost.
+    The table goes with the checkpoint that numbers its batches."""
+    updates.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+
+def read_updates(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """The latest row of each key over all batches stored by :func:`write_updates`."""
+    stored = read_layer(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    values = [c for c in schema.fieldNames() if c not in key]
+    latest = stored.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    return latest.select(*key, "_latest.*").select(*schema.fieldNames())

@@ -2,9 +2,8 @@
 incomplete keys, and missing or non-finite amounts.
 
 A streaming aggregate keyed by load time keeps running counts in
-checkpointed state; each micro-batch merges the loads it updated into the
-monitor table, so rows of a load arriving in several batches update one
-row, whatever the batch split.
+checkpointed state; each micro-batch stores the loads it updated, and readers
+take the latest row of each load, whatever the batch split.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import all_present, count_where, is_non_finite
 from ledgerlake.operators.staging import stage
 from ledgerlake.schema import BRONZE_SCHEMA, KEY
-from ledgerlake.sources.layers import read_layer, replace_keyed_rows
+from ledgerlake.sources.layers import read_updates, write_updates
 
 MONITOR_SCHEMA = (
     "_ingested_at timestamp, rows bigint, invalid_month bigint, incomplete_key bigint, "
@@ -43,7 +42,7 @@ def _schema(spark: SparkSession):
 
 
 def read_monitor(spark: SparkSession, path: str) -> DataFrame:
-    return read_layer(spark, path, _schema(spark))
+    return read_updates(spark, path, ["_ingested_at"], _schema(spark))
 
 
 def monitor_bronze_stream(
@@ -62,12 +61,9 @@ def monitor_bronze_stream(
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
     counts = load_quality(reader.parquet(bronze_source))
-    schema = _schema(spark)
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(
-            lambda batch, _batch_id: replace_keyed_rows(spark, monitor_path, batch, ["_ingested_at"], schema)
-        )
+        .foreachBatch(lambda batch, batch_id: write_updates(batch, monitor_path, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

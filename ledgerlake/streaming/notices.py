@@ -1,11 +1,10 @@
 """Streaming router: storage notifications decoded and routed as they arrive.
 
 Per object, a streaming aggregate keeps the number of notices and the first
-publish time in checkpointed state; each micro-batch merges the objects it
-updated into the routing table, so the table holds every admitted object
-once, however the notices are split into batches and however late a
-redelivery arrives.  Re-running a batch after a failure merges the same
-rows again, which changes nothing.
+publish time in checkpointed state; each micro-batch stores the objects it
+updated, and readers take the latest row of each, however the notices are
+split into batches and however late a redelivery arrives.  A batch that runs
+again after a failure replaces its own rows only.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import intake
 from ledgerlake.schema import NOTICE_SCHEMA
-from ledgerlake.sources.layers import read_layer, replace_keyed_rows
+from ledgerlake.sources.layers import read_updates, write_updates
 
 ROUTE_SCHEMA = "bucket string, name string, destination string, notices bigint, first_publish timestamp"
 
@@ -23,14 +22,9 @@ def _route_schema(spark: SparkSession):
     return spark.createDataFrame([], ROUTE_SCHEMA).schema
 
 
-def merge_routes(spark: SparkSession, routes: DataFrame, routes_path: str) -> None:
-    """Replace or add the routing rows of the objects in ``routes``
-    (bucket, name, destination, notices, first_publish)."""
-    replace_keyed_rows(spark, routes_path, routes, ["bucket", "name"], _route_schema(spark))
-
-
 def read_routes(spark: SparkSession, routes_path: str) -> DataFrame:
-    return read_layer(spark, routes_path, _route_schema(spark))
+    """The routing table: each admitted object once."""
+    return read_updates(spark, routes_path, ["bucket", "name"], _route_schema(spark))
 
 
 def route_notice_stream(
@@ -54,7 +48,7 @@ def route_notice_stream(
     counts = intake.route_counts(intake.admitted_notices(notices, listing))
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _batch_id: merge_routes(spark, intake.with_destination(batch), routes_path))
+        .foreachBatch(lambda batch, batch_id: write_updates(intake.with_destination(batch), routes_path, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

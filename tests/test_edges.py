@@ -133,7 +133,9 @@ def test_marks_are_utc(spark):
 
 def test_notice_bodies_are_read_strictly(spark):
     good = '{"bucket": "b", "name": "n.csv", "size": 3}'
+    repeated = '{"bucket": 1, "x": 1, "x": {"y": 1, "y": 2}, "name": "old.csv", "name": "n.csv", "bucket": "b"}'
     bad = [
+        '{"bucket": "b", "name": "n.csv", "name": 3}',
         '{"bucket": 7, "name": "n.csv"}',
         '{"bucket": {"x": 1}, "name": "n.csv"}',
         "{'bucket': 'b', 'name': 'n.csv'}",
@@ -146,10 +148,10 @@ def test_notice_bodies_are_read_strictly(spark):
     ]
     rows = [
         (str(i), dt.datetime(2026, 1, 1, tzinfo=UTC), None, None, base64.b64encode(b.encode()).decode())
-        for i, b in enumerate([good, f" {good}\n", *bad])
+        for i, b in enumerate([good, f" {good}\n", repeated, *bad])
     ]
     got = decode_notifications(spark.createDataFrame(rows, NOTICE_SCHEMA)).select("message_id", "bucket", "name")
-    assert sorted(map(tuple, got.collect())) == [("0", "b", "n.csv"), ("1", "b", "n.csv")]
+    assert sorted(map(tuple, got.collect())) == [(i, "b", "n.csv") for i in "012"]
 
 
 def test_every_missing_amount_is_rejected_on_request(spark, sf001):
