@@ -176,19 +176,65 @@ def top_companies(silver: DataFrame, n: int = 15) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-# Presentation order of each Gold table when it is served.
+# Levels of the budget report, from the whole group down.
+REPORT_LEVELS = ["company", "business_area", "profit_center"]
+
+
+def budget_report(silver: DataFrame) -> DataFrame:
+    """Budget of the group (level 0), each company (1), its business areas (2) and
+    their profit centers (3), per month with rows: row count, total, the total since
+    January and that of the whole calendar year.  Codes below a level are NULL.
+
+    Entries are added up once, by all codes; the running totals are windows over the
+    few months of each node."""
+    levels = [["month", *REPORT_LEVELS[:n]] for n in range(len(REPORT_LEVELS) + 1)]
+    sets = [[F.col(c) for c in level] for level in levels]
+    # One bit for each code that is rolled up, so real NULL codes are no subtotals.
+    rolled = F.bit_count(F.grouping_id("month", *REPORT_LEVELS))
+    nodes = silver.groupingSets(sets, "month", *REPORT_LEVELS).agg(
+        (F.lit(len(REPORT_LEVELS)) - rolled).cast("int").alias("level"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("amount").alias("total"),
+    )
+    year = Window.partitionBy("level", *REPORT_LEVELS, F.year("month"))
+    return nodes.select(
+        "level",
+        *REPORT_LEVELS,
+        "month",
+        "row_count",
+        "total",
+        F.sum("total").over(year.orderBy("month")).alias("year_to_date"),
+        F.sum("total").over(year).alias("year_total"),
+    )
+
+
+# Columns by which each Gold table is served.
 SERVING_ORDER = {
     "budget_summary": ["month", "company"],
     "month_over_month": ["month", "company"],
     "profit_center_breakdown": ["month", "company", "profit_center"],
     "top_accounts": ["rank"],
 }
+SERVED_CODES = ["company", "business_area", "phase", "profit_center", "cost_center", "account"]
 
 
-def ordered_mart(df: DataFrame, name: str) -> DataFrame:
-    """A Gold table in its presentation order.  Tables are written unsorted
-    (a sort before a write costs a shuffle and orders nothing for readers);
-    the order is applied when a table is served."""
+def serving_order(name: str) -> list[Column]:
+    """The order, ascending, in which a Gold table is served: anomalies by magnitude,
+    largest first, the others by the columns of ``SERVING_ORDER``."""
     if name == "silver_anomalies":
-        return df.orderBy(F.abs("amount").desc())
-    return df.orderBy(*SERVING_ORDER.get(name, []))
+        return [-F.abs("amount")]
+    return [F.col(c) for c in SERVING_ORDER.get(name, [])]
+
+
+def ordered_mart(df: DataFrame, name: str) -> DataFrame:
+    """A Gold table in its presentation order."""
+    return df.orderBy(*serving_order(name))
+
+
+def feed_rows(placed: DataFrame, name: str) -> DataFrame:
+    """Rows of a Gold table with their ``position``, in the columns that all tables of
+    the dashboard feed share; a column that the table lacks is NULL."""
+    total = "amount" if name == "silver_anomalies" else "total"
+    codes = [F.col(c) if c in placed.columns else F.lit(None).cast("string").alias(c) for c in SERVED_CODES]
+    month = F.col("month") if "month" in placed.columns else F.lit(None).cast("date").alias("month")
+    return placed.select(F.lit(name).alias("table_name"), "position", month, *codes, F.col(total).alias("total"))

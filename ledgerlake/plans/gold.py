@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import marts
+from ledgerlake.operators.ordering import store_in_order, with_position
 from ledgerlake.plans.layout import Layout, layout_for
 from ledgerlake.sources.layers import read_table, replace_table
 
@@ -81,3 +82,28 @@ def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard top 15 companies by signed total."""
     return marts.top_companies(_silver(spark, tables_dir))
+
+
+def budget_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month, year-to-date and full-year budget with subtotals down to profit centers."""
+    return marts.budget_report(_silver(spark, tables_dir))
+
+
+def serve_gold(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The dashboard feed: five Gold tables, each stored in its serving order, with the
+    position of every row in its table."""
+    layout = layout_for(spark, root, "serving")
+    silver = _silver(spark, tables_dir)
+    tables = {
+        "budget_summary": marts.budget_summary(silver),
+        "month_over_month": marts.month_over_month(silver),
+        "profit_center_breakdown": marts.profit_center_breakdown(silver),
+        "top_accounts": marts.top_accounts(silver),
+        "silver_anomalies": marts.silver_anomalies(silver),
+    }
+    feed = None
+    for name, table in tables.items():
+        by = marts.serving_order(name)
+        rows = marts.feed_rows(with_position(store_in_order(table, by, layout.gold(name)), by), name)
+        feed = rows if feed is None else feed.unionByName(rows)
+    return feed
