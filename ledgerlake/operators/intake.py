@@ -143,3 +143,54 @@ def route_file_notices(notices: DataFrame, listing: DataFrame) -> DataFrame:
     object redelivered many times reaches the join as one row."""
     decoded = decode_notifications(notices).where(object_decision("name") == "accepted")
     return with_destination(drop_vanished(route_counts(decoded), listing))
+
+
+def daily_routes(notices: DataFrame, listing: DataFrame) -> DataFrame:
+    """What the router moves each day: one row per UTC day of publishing and admitted
+    object, with that day's notices and their first publish time."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("publish_time") / 86400).cast("int"))
+    decoded = decode_notifications(notices).where(object_decision("name") == "accepted")
+    counts = decoded.groupBy(day.alias("run_date"), "bucket", "name").agg(
+        F.count(F.lit(1)).alias("notices"), F.min("publish_time").alias("first_publish")
+    )
+    return drop_vanished(counts, listing)
+
+
+def reconcile_landing(
+    listing: DataFrame, notices: DataFrame, bronze: DataFrame, landing_root: str = "file:/landing/"
+) -> DataFrame:
+    """One row for each loadable object of the listing and each file of Bronze: its
+    notices, its loads and rows in Bronze, and a status.
+
+    ``gone`` files are in Bronze but no longer listed; ``loaded`` ones are in both.  The
+    others are ``waiting``, ``stuck`` in processing, ``missing`` (processed, yet not in
+    Bronze) or ``unrouted``, by their top-level folder.  Bronze and notices are counted
+    per file before they are joined."""
+    # Only at the start, and as text: paths may hold any character.
+    inside = F.startswith("_source_file", F.lit(landing_root))
+    path = F.when(inside, F.substr("_source_file", F.lit(len(landing_root) + 1))).otherwise(F.col("_source_file"))
+    files = bronze.groupBy(path.alias("object_name")).agg(
+        F.count_distinct("_ingested_at").alias("loads"),
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.max("_ingested_at").alias("last_load"),
+    )
+    told = decode_notifications(notices).groupBy("bucket", F.col("name").alias("object_name"))
+    told = told.agg(F.count(F.lit(1)).alias("notices"))
+    listed = listing.select("object_name", "bucket", (object_decision("object_name") == "accepted").alias("_accepted"))
+    objects = listed.join(told, ["object_name", "bucket"], "left").join(files, "object_name", "full")
+    folder = F.when(F.instr("object_name", "/") > 0, F.substring_index("object_name", "/", 1))
+    status = (
+        F.when(F.col("bucket").isNull(), F.lit("gone"))
+        .when(F.col("loads") > 0, F.lit("loaded"))
+        .when(folder == "pending", F.lit("waiting"))
+        .when(folder == "processing", F.lit("stuck"))
+        .when(folder == "processed", F.lit("missing"))
+        .otherwise(F.lit("unrouted"))
+    )
+    return objects.where(F.col("_accepted") | F.col("loads").isNotNull()).select(
+        "object_name",
+        "bucket",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("notices", "loads", "bronze_rows")],
+        "last_load",
+        status.alias("status"),
+    )

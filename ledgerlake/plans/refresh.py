@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import checks, intake
+from ledgerlake.operators import checks
 from ledgerlake.operators.quarantine import quarantine
 from ledgerlake.operators.silver import build_silver
 from ledgerlake.operators.staging import stage
@@ -28,7 +28,7 @@ from ledgerlake.sources.layers import (
     write_silver,
 )
 from ledgerlake.streaming.intake import ingest_extract_stream, read_bronze
-from ledgerlake.streaming.notices import merge_routes
+from ledgerlake.streaming.notices import route_notice_stream
 
 
 def publish_gold(spark: SparkSession, layout: Layout, bronze: DataFrame, clock) -> dict[str, DataFrame]:
@@ -85,21 +85,23 @@ def refresh_layers(
 def run_daily(
     spark: SparkSession,
     layout: Layout,
-    notices: DataFrame,
+    notices: str,
     listing: DataFrame,
     job: str = "bronze_ingest",
     clock: dt.datetime | None = None,
+    path_glob: str | None = None,
 ) -> DataFrame:
     """The scheduled run over a deployed layout.
 
-    1. Route the notices: admitted, still-listed ``.csv`` uploads are merged
-       into the routing table.
+    1. Route the notices that arrived in the folder ``notices`` since the last
+       run (files matching ``path_glob``; checkpointed stream, each file once):
+       admitted, still-listed ``.csv`` uploads go to the routing table.
     2. Ingest the export files that arrived in the landing folder since the
        last run (checkpointed stream, each file once).
     3. Refresh Silver and the reject log incrementally from Bronze, each from
        its own mark.
     4. Rebuild Gold and return the check report of the published tables.
     """
-    merge_routes(spark, intake.route_file_notices(notices, listing), layout.routes)
+    route_notice_stream(spark, notices, listing, layout.routes, layout.checkpoint("routes"), path_glob=path_glob)
     ingest_extract_stream(spark, layout.landing, layout, job)
     return refresh_layers(spark, layout, full=False, clock=clock)

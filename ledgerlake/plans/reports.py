@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import audit, checks, incremental, intake, marts
-from ledgerlake.operators.quarantine import quarantine
+from ledgerlake.operators.quarantine import follow_up, quarantine
 from ledgerlake.operators.silver import build_silver as build_silver_rows
 from ledgerlake.operators.staging import stage
 from ledgerlake.sources import extracts
@@ -246,3 +246,14 @@ def extract_line_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracts.extract_line_issues(read_table(spark, tables_dir, "extract_lines"))
 
 
+
+
+def reconcile_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every export file stands between the landing zone and Bronze."""
+    listing, notices = (read_table(spark, tables_dir, t) for t in ("landing_objects", "file_notices"))
+    return intake.reconcile_landing(listing, notices, _bronze(spark, tables_dir))
+
+
+def reject_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which entries of the reject log a later load has corrected."""
+    return follow_up(read_table(spark, tables_dir, "reject_log"), build_silver(spark, tables_dir))

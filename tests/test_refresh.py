@@ -61,13 +61,18 @@ def test_daily_run_routes_ingests_and_refreshes(spark, scratch):
          ("m3", t0, 1, {"bucketId": "landing", "objectId": "gone.csv"}, None)],
         NOTICE_SCHEMA,
     )
+    folder = f"{scratch}/notices"
+    notices.write.parquet(folder)
     listing = spark.createDataFrame([("new.csv", "landing", 10, t0, 1)], LISTING_SCHEMA)
-    report = _report(run_daily(spark, layout, notices, listing, "daily"))
+    report = _report(run_daily(spark, layout, folder, listing, "daily"))
     assert len(report) == 19
     routes = read_routes(spark, layout.routes).collect()
     assert [(r["name"], r["destination"], r["notices"]) for r in routes] == [("new.csv", "pending/new.csv", 2)]
     assert read_bronze(spark, layout).count() == 10
     silver = read_silver(spark, layout.silver)
     assert silver.where(F.col("cost_center").isin("C8", "C9")).count() == 2
-    run_daily(spark, layout, notices, listing, "daily")
+    # The next run reads only the notice that came since; the uploads moved before stay known.
+    notices.where("message_id = 'm2'").withColumn("message_id", F.lit("m4")).write.mode("append").parquet(folder)
+    run_daily(spark, layout, folder, listing, "daily")
+    assert [(r["name"], r["notices"]) for r in read_routes(spark, layout.routes).collect()] == [("new.csv", 3)]
     assert read_bronze(spark, layout).count() == 10
