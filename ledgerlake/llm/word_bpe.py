@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import unicodedata
 from functools import lru_cache
 
@@ -11,20 +10,19 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.byte_bpe import WHITE_SPACE, byte_characters, each_word
+from ledgerlake.llm.byte_bpe import WHITE_SPACE, byte_characters
 from ledgerlake.llm.merges import MergeRules
 
-STORED_WORDS = 250_000
-_PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
+# Words whose ids a worker keeps, at most.
+STORED_WORDS = 600_000
+# A line end, which no word holds, parts words that are split together.
+_PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|\n")
 
 
-def _unassigned() -> re.Pattern:
-    """Matches characters that Python's Unicode tables do not know.  Libraries
+def _unassigned(words: list[str]) -> set[str]:
+    """Characters in the words that Python's Unicode tables do not know.  Libraries
     of other Unicode versions may take them for letters or symbols."""
-    unknown = np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], unknown, [False]]).astype(np.int8)))
-    ranges = (rf"\U{a:08x}-\U{b - 1:08x}" for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
-    return re.compile("[" + "".join(ranges) + "]")
+    return {c for c in set("".join(words)) if unicodedata.category(c) == "Cn"}
 
 
 class WordBpe:
@@ -41,46 +39,59 @@ class WordBpe:
         self.inner, self.last = np.zeros(256, np.int64), np.zeros(256, np.int64)
         for char, byte in byte_characters().items():
             self.inner[byte], self.last[byte] = vocab[char], vocab[char + suffix]
-        self.unassigned = _unassigned()
         self.library = Tokenizer.from_file(path)
+        # Ids of words, those of late and those before; each part holds half of the words.
         self.store: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encode words, which hold no space or line end, and keep their ids."""
-        pieces: list[bytes] = []
-        plan: list[list[int]] = []  # piece numbers, or -1 - id for a known id
-        for word in words:
-            plan.append([])
-            if not word.isascii() and self.unassigned.search(word):
-                plan[-1] += [-1 - i for i in self.library.encode(word, add_special_tokens=False).ids]
-                continue
-            for part in self.split_special.split(word) if "<|" in word else [word]:
-                if part in self.special:
-                    plan[-1].append(-1 - self.special[part])
-                    continue
-                # Each capital sigma is lowered alone, whatever stands around it.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for piece in _PIECES.findall(plain):
-                    plan[-1].append(len(pieces))
-                    pieces.append(piece.encode())
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        tokens = self.inner[data]
-        ends = np.cumsum(lengths) - 1
+        unknown = _unassigned(words)
+        odd = {w for w in words if "<|" in w or (unknown and not unknown.isdisjoint(w))}
+        plain = [w for w in words if w not in odd]
+        self.store.update(zip(plain, self._plain_words(plain), strict=True))
+        self.store.update((w, self._odd_word(w, not unknown.isdisjoint(w))) for w in odd)
+
+    def _odd_word(self, word: str, unknown: bool) -> bytes:
+        """Ids of a word with special tokens or characters of unknown kind."""
+        if unknown:
+            return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        parts = self.split_special.split(word)
+        return b"".join(
+            np.array([self.special[p]], "<u4").tobytes() if p in self.special else self._plain_words([p])[0]
+            for p in parts
+        )
+
+    def _plain_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without special tokens, normalised, split and merged together."""
+        # Each capital sigma is lowered alone, whatever stands around it.
+        plain = unicodedata.normalize("NFC", "\n".join(words)).replace("Σ", "σ").lower()
+        # Pieces hold no space, so one marks where each ends.
+        data = np.frombuffer("".join(f"{p} " for p in _PIECES.findall(plain)).encode(), np.uint8)
+        stops = np.flatnonzero(data == 32)
+        starts = np.append(0, stops + 1)[: len(stops)]
+        parting = data[starts] == 10
+        word = np.cumsum(parting)[~parting]
+        data = data[(data != 32) & (data != 10)]
+        lengths = (stops - starts)[~parting]
+        tokens, ends = self.inner[data], np.cumsum(lengths) - 1
         tokens[ends] = self.last[data[ends]]
-        ids = each_word(*self.rules.merge(tokens, lengths))
-        for word, ps in zip(words, plan, strict=True):
-            self.store[word] = b"".join(ids[p] if p >= 0 else np.array([-1 - p], "<u4").tobytes() for p in ps)
+        merged, counts = self.rules.merge(tokens, lengths)
+        ids = merged.astype("<u4").tobytes()
+        cuts = np.cumsum(np.bincount(word, weights=4 * counts, minlength=len(words)).astype(np.int64)).tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts, strict=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         words = [t.replace("\n", " ").split(" ") for t in texts]
         every = {w for ws in words for w in ws}
         new = every - self.store.keys()
-        if len(self.store) + len(new) > STORED_WORDS:
-            self.store, new = {}, every
-        if new:
-            self.learn(sorted(new))
+        if len(self.store) + len(new) > STORED_WORDS // 2:
+            self.store, self.older, new = {}, self.store, every
+        known = new & self.older.keys()
+        self.store.update((w, self.older[w]) for w in known)
+        if new := new - known:
+            self.learn(list(new))
         return [b"".join(map(self.store.__getitem__, ws)) for ws in words]
 
 
