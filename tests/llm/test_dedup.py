@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import combinations
@@ -9,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tests.llm.rows import SCHEMA, WORD, corpus
+from tests.llm.rows import SCHEMA, WORD, corpus, sentence
 
 from ledgerlake.llm import connect, exact_dedup, fuzzy_lines, near_dedup, passages, repeats
 
@@ -236,3 +237,12 @@ def test_slots_of_similar_pairs_are_counted_from_packed_bits(spark):
     assert found.where(near_dedup.slots_differing(F.col("a"), F.col("b")) != F.col("n")).isEmpty()
     assert near_dedup.least_shared(1.0) == near_dedup.SLOTS
     assert near_dedup.least_shared(0.0) == 0
+
+
+def test_passages_whose_parts_lie_in_smaller_documents(spark):
+    words = sentence(random.Random(12), 80).split()
+    other = [sentence(random.Random(20 + i), 40) for i in range(4)]
+    parts = [words[:45], words[40:], words, words]
+    rows = [(i + 1, f"{o} {' '.join(p)} {o}") for i, (p, o) in enumerate(zip(parts, other, strict=True))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["start"], r["stop"], r["other_id"]) for r in found] == [(4, 40, 120, 3)]
