@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -246,3 +247,17 @@ def test_passages_whose_parts_lie_in_smaller_documents(spark):
     rows = [(i + 1, f"{o} {' '.join(p)} {o}") for i, (p, o) in enumerate(zip(parts, other, strict=True))]
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r["doc_id"], r["start"], r["stop"], r["other_id"]) for r in found] == [(4, 40, 120, 3)]
+
+
+def test_steps_leave_only_stored_results(spark):
+    from ledgerlake.llm.tables import Steps, stored
+
+    setting = Steps._FREE_SHUFFLES
+    before = spark.conf.get(setting)
+    with Steps(spark) as steps:
+        kept = steps.keep(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count())
+        file = kept.inputFiles()[0].removeprefix("file://")
+        result = stored(kept.where("k < 3"))
+        assert os.path.exists(file) and spark.conf.get(setting) == "true"
+    assert result.count() == 3 and not os.path.exists(file)
+    assert spark.conf.get(setting) == before
