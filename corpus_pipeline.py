@@ -21,9 +21,12 @@ from ledgerlake.session import new_run_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose expected severity is below the threshold."""
+    """Documents whose expected severity is below the threshold; those without text
+    stay, and so do repeated rows."""
     model = fit_severity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return grade_documents(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    # Packed, so that no column of the documents takes the name of a grade.
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    return grade_documents(packed, model).where(~F.col("toxic")).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
