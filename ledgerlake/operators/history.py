@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import is_finite, is_non_finite, key_window
 from ledgerlake.operators.ordering import store_in_order, with_position
-from ledgerlake.operators.silver import build_silver, complete_keys, drop_outliers, fence_of, latest_per_key
+from ledgerlake.operators.silver import (
+    build_silver,
+    complete_keys,
+    drop_outliers,
+    eligible_rows,
+    fence_of,
+    latest_per_key,
+)
 from ledgerlake.schema import KEY
 
 # The year and month of an export, within its file name.
@@ -103,3 +110,30 @@ def withdrawn_entries(staged: DataFrame) -> DataFrame:
     seen = complete_keys(exports).groupBy(*KEY).agg(F.max("_export").alias("last_export"))
     gone = seen.where(latest.isNotNull() & ~F.coalesce(F.col("last_export") == latest, F.lit(False)))
     return build_silver(staged).select(*KEY, "amount").join(gone, KEY)
+
+
+def budget_bridge(staged: DataFrame) -> DataFrame:
+    """How each load moved each company's budget: ``opening`` total, amounts ``added`` by
+    new keys, ``increased`` and ``decreased`` by changed ones, and ``closing`` total.
+
+    A key keeps its amount until a later load brings another.  A company's last closing
+    total is the one it has in a full build of Silver.  Running totals are taken over
+    one row for each company and load."""
+    versions = latest_per_key(eligible_rows(staged), [*KEY, "_ingested_at"])
+    before = F.lag("amount").over(Window.partitionBy(*key_window()).orderBy("_ingested_at"))
+    moves = versions.select("company", "_ingested_at", "amount", before.alias("_before"))
+    change = F.col("amount") - F.col("_before")
+
+    def total(condition: Column, amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0.0))
+
+    loads = moves.groupBy("company", "_ingested_at").agg(
+        total(F.col("_before").isNull(), F.col("amount")).alias("added"),
+        total(change > 0, change).alias("increased"),
+        total(change < 0, change).alias("decreased"),
+    )
+    by_load = Window.partitionBy("company").orderBy("_ingested_at")
+    net = F.col("added") + F.col("increased") + F.col("decreased")
+    closed = loads.withColumn("closing", F.sum(net).over(by_load))
+    opening = F.coalesce(F.lag("closing").over(by_load), F.lit(0.0))
+    return closed.select("company", "_ingested_at", opening.alias("opening"), "added", "increased", "decreased", "closing")

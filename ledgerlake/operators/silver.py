@@ -58,6 +58,12 @@ def drop_outliers(df: DataFrame, fence: Column, amount: str = "amount") -> DataF
     return df.where(is_finite(a) & (F.abs(a) <= fence))
 
 
+def eligible_rows(staged: DataFrame) -> DataFrame:
+    """Rows that Silver may hold: complete keys, and amounts within the fence of those rows."""
+    candidates = complete_keys(staged)
+    return drop_outliers(candidates, fence_of(candidates))
+
+
 def latest_per_key(df: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Keep the winning version of each key (see ``version_order``).
 

@@ -32,3 +32,8 @@ def key_history(spark: SparkSession, tables_dir: str, root: str | None = None) -
 def withdrawn_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver entries that the latest export no longer carries."""
     return history.withdrawn_entries(_staged(spark, tables_dir))
+
+
+def budget_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's budget before and after every load, and what moved it."""
+    return history.budget_bridge(_staged(spark, tables_dir))

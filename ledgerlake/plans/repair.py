@@ -1,4 +1,5 @@
-"""Repairs of stored layers: taking back a bad load, and dropping repeated files.
+"""Repairs of stored layers: taking back a bad load, dropping repeated files, and
+bringing Silver the entries it missed or holds wrongly.
 
 Bronze is the only copy of what was loaded, so a repair never overwrites it.  The
 repaired Bronze is written to a folder of its own, which takes the old one's place
@@ -14,11 +15,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.silver import complete_keys, drop_outliers, fence_of, latest_per_key
+from ledgerlake.operators import corrections
+from ledgerlake.operators.silver import build_silver, complete_keys, drop_outliers, fence_of, latest_per_key
 from ledgerlake.operators.staging import stage
 from ledgerlake.plans.layout import layout_for
-from ledgerlake.schema import BRONZE_COLUMNS, KEY, RAW_COLUMNS, SILVER_COLUMNS
-from ledgerlake.sources.layers import high_water_mark, in_months, read_silver, read_table, rewrite_months
+from ledgerlake.schema import BRONZE_COLUMNS, KEY, RAW_COLUMNS, REJECT_COLUMNS, SILVER_COLUMNS
+from ledgerlake.sources.layers import (
+    high_water_mark,
+    in_months,
+    read_silver,
+    read_table,
+    replace_table,
+    rewrite_months,
+    upsert_silver,
+    write_silver,
+)
 
 log = logging.getLogger(__name__)
 
@@ -111,3 +122,84 @@ def compact_bronze(spark: SparkSession, tables_dir: str, root: str | None = None
     path = f"{layout_for(spark, root, 'compaction').bronze}/loaded"
     compact(spark, read_table(spark, tables_dir, "ledger_bronze"), path)
     return spark.read.parquet(path)
+
+
+@dataclass(frozen=True)
+class Repair:
+    """What a repair brought into Silver: months rewritten, entries added and replaced."""
+
+    months: list[dt.date]
+    added: int
+    replaced: int
+
+
+def _bring_in(spark: SparkSession, silver_path: str, rows: DataFrame) -> Repair:
+    """Store the rows whose key Silver lacks or holds from an earlier load."""
+    missed = corrections.missing_from(read_silver(spark, silver_path), rows).checkpoint(eager=True)
+    added, replaced = missed.agg(F.count_if(~F.col("_replaces")), F.count_if("_replaces")).first()
+    repair = Repair(sorted(upsert_silver(spark, silver_path, missed)), added, replaced)
+    log.info("added %d and replaced %d entries in %d months", added, replaced, len(repair.months))
+    return repair
+
+
+def catch_up(spark: SparkSession, bronze: DataFrame, silver_path: str, clock: dt.datetime | None = None) -> Repair:
+    """Bring entries into the stored Silver that a crashed or skipped run left out.
+
+    Incremental runs never again read loads up to Silver's mark.  What a full build from
+    those loads holds enters Silver where it lacks the key or has it from an earlier load,
+    stamped with ``clock`` (default: Bronze's latest load time).  Other entries stay, and
+    so does the mark; a second run changes nothing, nor does a run on an empty Silver."""
+    mark = high_water_mark(read_silver(spark, silver_path))
+    if mark is None:
+        return Repair([], 0, 0)
+    seen = bronze.where(F.col("_ingested_at") <= F.lit(mark).cast("timestamp"))
+    return _bring_in(spark, silver_path, build_silver(stage(seen), clock or high_water_mark(bronze)))
+
+
+def repair_rejects(
+    spark: SparkSession, rejects: DataFrame, silver_path: str, new_rejects_path: str, clock: dt.datetime | None = None
+) -> Repair:
+    """Bring quarantined entries into the stored Silver whose only fault is a budget month
+    written in another readable form, stamped with ``clock`` (default: the latest
+    ``_rejected_at``).
+
+    Rejects newer than Silver's mark wait, so that the next incremental run reads the same
+    rows as without the repair.  The other rejects are written to ``new_rejects_path``.  If a
+    whole latest load was repaired, that log's own mark is lower than before: pass the old
+    one to the next ``refresh_rejects``."""
+    mark, clock = high_water_mark(read_silver(spark, silver_path)), clock or high_water_mark(rejects, "_rejected_at")
+    marked = corrections.repairable(rejects)
+    ready = F.col("_month").isNotNull() & (F.col("_ingested_at") <= F.lit(mark).cast("timestamp"))
+    ready = F.coalesce(ready, F.lit(False))
+    entries = latest_per_key(marked.where(ready).withColumn("month", F.col("_month")))
+    entries = entries.withColumn("_silver_processed_at", F.lit(clock).cast("timestamp")).select(*SILVER_COLUMNS)
+    # Silver first: a run that dies in between is repeated without harm.
+    repair = _bring_in(spark, silver_path, entries)
+    # Judged by the mark read before, which the repair doesn't move.
+    replace_table(marked.where(~ready).select(*REJECT_COLUMNS), new_rejects_path)
+    return repair
+
+
+def correct_late_exports(
+    spark: SparkSession, tables_dir: str, root: str | None = None, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Store Silver with the newest export's value wherever an older export, loaded late
+    or again, took its place; returns these entries."""
+    bronze = read_table(spark, tables_dir, "ledger_bronze")
+    keys = corrections.by_export(stage(bronze)).checkpoint(eager=True)
+    silver = corrections.with_newest_exports(keys, F.lit(clock or high_water_mark(bronze)).cast("timestamp"))
+    write_silver(silver, layout_for(spark, root, "late-exports").silver, only_present_months=False)
+    return corrections.late_exports(keys)
+
+
+def merge_code_spellings(
+    spark: SparkSession, tables_dir: str, root: str | None = None, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Store Silver with one row for each entry whose codes were spelled in several ways,
+    by case or by spaces around them; returns these entries.  The row that stays keeps its
+    own spelling, so that the next load of it replaces it."""
+    silver = build_silver(stage(read_table(spark, tables_dir, "ledger_bronze")), clock)
+    spelled = corrections.by_spelling(silver).checkpoint(eager=True)
+    path = layout_for(spark, root, "spellings").silver
+    write_silver(spelled.where("_place = 1"), path, only_present_months=False)
+    return corrections.repeated_spellings(spelled)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import audit, checks, incremental, intake, marts
 from ledgerlake.operators.quarantine import follow_up, quarantine
@@ -211,6 +212,15 @@ def upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental.upsert_changes(batch, silver)
 
 
+def preview_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading the waiting export lines would change in Silver; stores nothing."""
+    lines = extracts.parse_extract_lines(read_table(spark, tables_dir, "extract_lines"))
+    # All lines are one load, so its time decides nothing.
+    now = F.lit(None).cast("timestamp")
+    load = stage(lines.withColumns({"_ingested_at": now, "_source_file": F.col("source_file")}))
+    return incremental.preview_load(build_silver_rows(load, now), _silver(spark, tables_dir))
+
+
 # Intake
 
 
