@@ -20,12 +20,15 @@ from ledgerlake.llm.tables import stored
 
 #: Labelled documents that a model is fitted on, at most.
 FIT_ROWS = 20_000
-#: Words that a model weighs, at most, and labelled documents a word must occur in.
-FIT_WORDS = 2_000
+#: Labelled documents that a word must occur in to be weighed.
 FIT_WORD_ROWS = 3
 #: Least likelihood ratio (G) of a word against chance; some 1 in 100,000 chance words pass.
 FIT_WORD_G = 20.0
 GRADES = 4
+#: Parts of the labelled documents; each is graded by a model of the others.
+FOLDS = 4
+#: Chances of being toxic from which a toxic text has grade 2, and grade 3.
+SURE = (0.9, 0.99)
 REJECT_FROM = 0.5
 _SPLIT = re.compile(r"[\W_]+")
 
@@ -92,6 +95,21 @@ def fit_ordinal(
     return params[:words], params[words] + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
+def held_out_grades(rows: list[np.ndarray], toxic: np.ndarray, words: int, folds: int = FOLDS) -> np.ndarray:
+    """Grade 0 for clean texts, and 1 to 3 for toxic ones, by how sure of it a model is
+    that was fitted on the labels of other texts (see ``SURE``).
+
+    Where the other texts are all toxic or all clean, toxic texts get grade 1."""
+    scores = np.zeros(len(rows))
+    fold = np.arange(len(rows)) % folds
+    for k in range(folds):
+        others, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+        if len(np.unique(toxic[others])) == 2:
+            weights, cuts = fit_ordinal([rows[i] for i in others], toxic[others], words)
+            scores[own] = [weights[rows[i]].sum() - cuts[0] for i in own]
+    return np.where(toxic == 1, 1 + np.searchsorted(SURE, _sigmoid(scores), "right"), 0)
+
+
 def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
@@ -99,15 +117,14 @@ def fit_severity(
     text_col: str = "text",
     label_col: str = "toxic",
     fit_rows: int = FIT_ROWS,
-    fit_words: int = FIT_WORDS,
 ) -> SeverityModel:
     """Fit a model on at most ``fit_rows`` labelled documents (those whose hashed
     identifiers are smallest; rows with a null label are left out).
 
-    Labels say only whether a text is toxic.  Grade 0 is a text that is not;
-    toxic texts get grades 1 to 3 by how many different words they hold that
-    are typical of toxic texts (one, two to three, more).  Without toxic or
-    without clean rows the model gives every text severity 0.
+    Labels say only whether a text is toxic, so the grades to learn come from
+    :func:`held_out_grades`.  Every word that tells toxic texts from clean ones by more
+    than chance is weighed.  Without toxic or without clean rows the model gives every
+    text severity 0.
     """
     chosen = (
         labels.where(F.col(label_col).isNotNull())
@@ -133,19 +150,17 @@ def fit_severity(
         .where(n >= FIT_WORD_ROWS)
         .withColumn("g", 2 * (_evidence(hits, n * share) + _evidence(n - hits, n * (1 - share))))
         .where(F.col("g") >= FIT_WORD_G)
-        .orderBy(F.desc("g"), "word")
-        .limit(fit_words)
+        .select("word")
+        .orderBy("word")
         .toPandas()
     )
     words = {w: i for i, w in enumerate(typical["word"])}
-    strong = (typical["hits"] > typical["n"] / 2).to_numpy()
     kept = sample.select(
         "_id", "_toxic", F.array_intersect("_words", F.lit(list(words))).alias("_words")
     ).toPandas()
     kept = kept.sort_values("_id")
     features = [np.array([words[w] for w in ws], np.int64) for ws in kept["_words"]]
-    found = np.array([int(strong[f].sum()) for f in features])
-    grades = np.where(kept["_toxic"] == 1, np.select([found <= 1, found <= 3], [1, 2], 3), 0)
+    grades = held_out_grades(features, kept["_toxic"].to_numpy(), len(words))
     weights, cuts = fit_ordinal(features, grades, len(words))
     return SeverityModel(
         {w: float(weights[i]) for w, i in words.items() if abs(weights[i]) > 1e-4},

@@ -70,6 +70,42 @@ def test_severity_on_held_out_documents(spark):
     assert got.where("toxic != (spoilt = 1)").count() == 0
 
 
+def test_ordinal_fit_is_the_best_on_a_grid():
+    # Texts without and with the only word, by grade 0 to 2.
+    counts = np.array([[30, 6, 2], [5, 9, 14]])
+    rows = [np.zeros(has, np.int64) for has in (0, 1) for _ in range(counts[has].sum())]
+    grades = np.concatenate([np.repeat(np.arange(3), c) for c in counts])
+    share = counts * np.array([0.5 / counts[:, 0].sum(), *[0.5 / counts[:, 1:].sum()] * 2])
+
+    def loss(weight, first, second, ridge=0.02):
+        total = ridge / 2 * weight**2
+        for has in (0, 1):
+            below = [0.0, *[1 / (1 + np.exp(has * weight - cut)) for cut in (first, second)], 1.0]
+            for k in range(3):
+                total = total - share[has, k] * np.log(below[k + 1] - below[k])
+        return total
+
+    (weight,), (first, second) = toxicity.fit_ordinal(rows, grades, 1)
+    w, a, gap = np.meshgrid(np.linspace(-1, 6, 71), np.linspace(-3, 4, 71), np.linspace(0.05, 5, 71))
+    assert loss(weight, first, second) < loss(w, a, a + gap).min() + 1e-4
+
+
+def test_grades_follow_the_labels_of_other_texts():
+    """Texts with word 0 are always toxic, with word 1 mostly, with word 2 as often as not."""
+    rows, toxic = [], []
+    for word, bad, good in ((0, 40, 0), (1, 40, 10), (2, 40, 40), (3, 0, 200)):
+        rows += [np.array([word])] * (bad + good)
+        toxic += [1] * bad + [0] * good
+    order = np.random.default_rng(1).permutation(len(rows))
+    rows, toxic = [rows[i] for i in order], np.array(toxic)[order]
+    grades = toxicity.held_out_grades(rows, toxic, 4)
+    assert (grades[toxic == 0] == 0).all() and set(grades[toxic == 1]) == {1, 2, 3}
+    means = [np.mean([g for g, r, t in zip(grades, rows, toxic) if t and r[0] == word]) for word in range(3)]
+    assert means[0] > means[1] > means[2]
+    # Nothing to learn from the others: all toxic texts are alike.
+    assert toxicity.held_out_grades(rows[:3], np.array([1, 1, 1]), 4).tolist() == [1, 1, 1]
+
+
 def test_odd_rows(spark):
     texts, docs = corpus(spark)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
