@@ -93,15 +93,15 @@ def test_ordinal_fit_is_the_best_on_a_grid():
 def test_grades_follow_the_labels_of_other_texts():
     """Texts with word 0 are always toxic, with word 1 mostly, with word 2 as often as not."""
     rows, toxic = [], []
-    for word, bad, good in ((0, 40, 0), (1, 40, 10), (2, 40, 40), (3, 0, 200)):
+    for word, bad, good in ((0, 40, 0), (1, 40, 5), (2, 40, 40), (3, 0, 205)):
         rows += [np.array([word])] * (bad + good)
         toxic += [1] * bad + [0] * good
     order = np.random.default_rng(1).permutation(len(rows))
     rows, toxic = [rows[i] for i in order], np.array(toxic)[order]
-    grades = toxicity.held_out_grades(rows, toxic, 4)
-    assert (grades[toxic == 0] == 0).all() and set(grades[toxic == 1]) == {1, 2, 3}
-    means = [np.mean([g for g, r, t in zip(grades, rows, toxic) if t and r[0] == word]) for word in range(3)]
-    assert means[0] > means[1] > means[2]
+    grades = toxicity.held_out_grades(rows, toxic, 400)  # most words of the vocabulary don't occur
+    assert (grades[toxic == 0] == 0).all()
+    got = {(int(r[0]), int(g)) for g, r, t in zip(grades, rows, toxic) if t}
+    assert got == {(0, 3), (1, 2), (2, 1)}
     # Nothing to learn from the others: all toxic texts are alike.
     assert toxicity.held_out_grades(rows[:3], np.array([1, 1, 1]), 4).tolist() == [1, 1, 1]
 
