@@ -185,10 +185,10 @@ def correct_late_exports(
 ) -> DataFrame:
     """Store Silver with the newest export's value wherever an older export, loaded late
     or again, took its place; returns these entries."""
-    bronze = read_table(spark, tables_dir, "ledger_bronze")
+    path, bronze = layout_for(spark, root, "late-exports").silver, read_table(spark, tables_dir, "ledger_bronze")
     keys = corrections.by_export(stage(bronze)).checkpoint(eager=True)
     silver = corrections.with_newest_exports(keys, F.lit(clock or high_water_mark(bronze)).cast("timestamp"))
-    write_silver(silver, layout_for(spark, root, "late-exports").silver, only_present_months=False)
+    write_silver(silver, path, only_present_months=False)
     return corrections.late_exports(keys)
 
 
@@ -198,8 +198,8 @@ def merge_code_spellings(
     """Store Silver with one row for each entry whose codes were spelled in several ways,
     by case or by spaces around them; returns these entries.  The row that stays keeps its
     own spelling, so that the next load of it replaces it."""
+    path = layout_for(spark, root, "spellings").silver
     silver = build_silver(stage(read_table(spark, tables_dir, "ledger_bronze")), clock)
     spelled = corrections.by_spelling(silver).checkpoint(eager=True)
-    path = layout_for(spark, root, "spellings").silver
     write_silver(spelled.where("_place = 1"), path, only_present_months=False)
     return corrections.repeated_spellings(spelled)
