@@ -81,28 +81,38 @@ def repeated_loads(bronze: DataFrame) -> DataFrame:
     lines as the file's load just before; how often and in which order lines occur
     doesn't count.
 
-    Loads are compared by the number and a sum of hashes of their distinct lines.  Only
-    where both agree are the lines themselves compared."""
+    ``rows`` counts the rows of such a load.
+
+    Loads are compared by the number and the sum of their lines' distinct hashes.  Only
+    where both agree are the lines themselves read and compared."""
     load = ["_source_file", "_ingested_at"]
-    lines = bronze.select(*load, *RAW_COLUMNS).distinct()
+    mark = F.col("_mark")
+    marks = bronze.select(*load, F.xxhash64(*RAW_COLUMNS).alias("_mark"))
+    marks = marks.repartition(*load, "_mark").groupBy(*load, "_mark").agg(F.count(F.lit(1)).alias("_rows"))
     # Halves of the hash are added up apart, which no number of lines overflows.
-    mark = F.xxhash64(*RAW_COLUMNS)
-    prints = lines.groupBy(*load).agg(
+    prints = marks.groupBy(*load).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(mark.bitwiseAND(0xFFFFFFFF)).alias("low"),
         F.sum(F.shiftright(mark, 32)).alias("high"),
+        F.sum("_rows").alias("rows"),
     )
     same = F.struct("lines", "low", "high")
     by_time = Window.partitionBy("_source_file").orderBy("_ingested_at")
-    alike = prints.select(*load, F.lag("_ingested_at").over(by_time).alias("_before"), same.alias("_same"),
+    alike = prints.select(*load, "rows", F.lag("_ingested_at").over(by_time).alias("_before"), same.alias("_same"),
                           F.lag(same).over(by_time).alias("_same_before"))
-    alike = alike.where(F.col("_same") == F.col("_same_before")).select(*load, "_before")
-    # Sets of equal size are equal when no line of one is missing from the other.
-    later = lines.join(alike, load)
-    earlier = lines.withColumnsRenamed({c: f"old_{c}" for c in lines.columns})
-    matches = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in ["_source_file", *RAW_COLUMNS]]
-    changed = later.join(earlier, [*matches, F.col("_before") == F.col("old__ingested_at")], "left_anti")
-    return alike.select(*load).join(changed.select(*load), load, "left_anti")
+    alike = alike.where(F.col("_same") == F.col("_same_before")).select(*load, "rows", "_before")
+    # One row for each load of a file, however many lines it has.
+    alike = alike.checkpoint(eager=True)
+    pairs = F.broadcast(alike.select(*load, "_before"))
+    later = bronze.join(pairs, load).select("_source_file", "_before", *RAW_COLUMNS, F.col("_ingested_at").alias("_at"))
+    earlier = bronze.join(F.broadcast(alike.select("_source_file", F.col("_before").alias("_ingested_at"))), load)
+    earlier = earlier.select("_source_file", F.col("_ingested_at").alias("_before"), *RAW_COLUMNS, F.lit(None).cast("timestamp").alias("_at"))
+    # A line that only one of the two loads has tells them apart.
+    line = ["_source_file", "_before", *RAW_COLUMNS]
+    both = later.unionByName(earlier).repartition(*line).groupBy(*line)
+    both = both.agg(F.max("_at").alias("_at"), F.count_if(F.col("_at").isNull()).alias("_old"))
+    changed = both.where(F.col("_at").isNull() | (F.col("_old") == 0)).select("_source_file", "_before").distinct()
+    return alike.join(changed, ["_source_file", "_before"], "left_anti").select(*load, "rows")
 
 
 def compact(spark: SparkSession, bronze: DataFrame, new_bronze_path: str) -> Compaction:
@@ -110,9 +120,9 @@ def compact(spark: SparkSession, bronze: DataFrame, new_bronze_path: str) -> Com
     they are.  A second run removes nothing."""
     load = ["_source_file", "_ingested_at"]
     repeats = repeated_loads(bronze).checkpoint(eager=True)
-    bronze.join(repeats, load, "left_anti").select(*BRONZE_COLUMNS).write.parquet(new_bronze_path)
-    files, loads = repeats.agg(F.count_distinct("_source_file"), F.count(F.lit(1))).first()
-    rows = bronze.join(repeats, load, "left_semi").count()
+    bronze.join(F.broadcast(repeats.select(*load)), load, "left_anti").select(*BRONZE_COLUMNS).write.parquet(new_bronze_path)
+    counts = F.count_distinct("_source_file"), F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0))
+    files, loads, rows = repeats.agg(*counts).first()
     log.info("removed %d rows of %d repeated loads of %d files", rows, loads, files)
     return Compaction(files, loads, rows)
 

@@ -88,3 +88,11 @@ def test_rejects_are_followed_up(spark):
         ("", "unidentifiable", None), ("fixed", "corrected", 5.0), ("fixed", "corrected", 5.0), ("old", "open", None),
         ("open", "open", None), ("own", "corrected", 7.0), ("twice", "ambiguous", None),
     ]
+
+
+def test_repeated_loads_are_told_from_their_neighbours(spark, scratch):
+    """Files of one run don't mix, and a third equal load counts against the second."""
+    rows = [(*row(account=x, value=1.0)[:10], at, file, "job") for file in "fg" for at in (LOAD1, LOAD2, LOAD3) for x in "ab"]
+    rows += [(*row(account="c", value=1.0)[:10], LOAD3, "g", "job")]
+    assert compact(spark, bronze(spark, rows), f"{scratch}/once") == Compaction(files=2, loads=3, rows=6)
+    assert spark.read.parquet(f"{scratch}/once").count() == 7
