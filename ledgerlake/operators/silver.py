@@ -64,16 +64,25 @@ def eligible_rows(staged: DataFrame) -> DataFrame:
     return drop_outliers(candidates, fence_of(candidates))
 
 
+def spread(df: DataFrame, key: list[str] = KEY) -> DataFrame:
+    """The rows dealt out anew by key, load and file.
+
+    Stored ledgers are packed so well that one split of a file unpacks to gigabytes.
+    What sorts or groups rows before its own shuffle does so on tasks of measured size
+    then, and a key that holds much of the ledger still lies in many of them."""
+    return df.repartition(*dict.fromkeys([*key, "_ingested_at", "_source_file"]))
+
+
 def latest_per_key(df: DataFrame, key: list[str] = KEY) -> DataFrame:
     """Keep the winning version of each key (see ``version_order``).
 
     ``row_number() == 1`` is planned with a group limit on both sides of the
-    shuffle, so even a key holding a large share of the rows sends at most
-    one row per input task across the network.  The window is partitioned
+    window's shuffle, so even a key holding a large share of the rows sends at
+    most one row per task to the one that picks its winner.  The window is partitioned
     on a hash of the key ahead of the key, which makes its sorts cheap.
     """
     w = Window.partitionBy(*key_window(key)).orderBy(*version_order())
-    return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
+    return spread(df, key).withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
 def build_silver(staged: DataFrame, clock: Clock = None, sigmas: int = FENCE_SIGMAS) -> DataFrame:
