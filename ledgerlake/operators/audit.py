@@ -24,7 +24,7 @@ from ledgerlake.functions.columns import (
     version_order,
 )
 from ledgerlake.operators.quarantine import with_reject_reason
-from ledgerlake.operators.silver import complete_keys, fence_of
+from ledgerlake.operators.silver import complete_keys, fence_of, spread
 from ledgerlake.schema import KEY, STAGED_COLUMNS
 
 
@@ -105,8 +105,9 @@ def period_type_conflicts(staged: DataFrame) -> DataFrame:
     Silver collapses into one row; the types sorted, and the key's rows.
 
     Rows are first counted per key and period type (a hash aggregate), so
-    the list of types is built from at most a few rows per key."""
-    per_type = complete_keys(staged).groupBy(*KEY, "period_type").agg(F.count(F.lit(1)).alias("n"))
+    the list of types is built from at most a few rows per key.  They are spread
+    before, so that no task counts the keys of a whole file split."""
+    per_type = spread(complete_keys(staged)).groupBy(*KEY, "period_type").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_type.groupBy(*KEY)
         .agg(
