@@ -126,7 +126,7 @@ def key_versions(staged: DataFrame) -> DataFrame:
     load and task."""
     per_load = Window.partitionBy(*key_window(KEY, "_ingested_at")).orderBy(*version_order()[1:])
     versions = (
-        complete_keys(staged)
+        spread(complete_keys(staged))
         .withColumn("_pick", F.row_number().over(per_load))
         .where("_pick = 1")
         .select(*KEY, "_ingested_at", "amount")

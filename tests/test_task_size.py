@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.operators.audit import period_type_conflicts
+from ledgerlake.operators.audit import key_versions, period_type_conflicts
 from ledgerlake.operators.silver import latest_per_key
 from ledgerlake.operators.staging import stage
 from tests.ledger_rows import bronze, row
 
 
-@pytest.mark.parametrize("job", [latest_per_key, period_type_conflicts])
+@pytest.mark.parametrize("job", [latest_per_key, key_versions, period_type_conflicts])
 def test_no_sort_or_group_before_the_first_shuffle(spark, scratch, job):
     bronze(spark, [row(account=a) for a in "aab"]).write.parquet(f"{scratch}/ledger")
     plan = job(stage(spark.read.parquet(f"{scratch}/ledger")))._jdf.queryExecution().executedPlan().toString()
