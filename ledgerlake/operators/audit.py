@@ -188,7 +188,7 @@ def row_outcomes(staged: DataFrame) -> DataFrame:
     fence = fence_of(candidates)
     eligible = F.coalesce(is_finite("amount") & (F.abs(F.col("amount")) <= fence), F.lit(False))
     winners = (
-        candidates.where(eligible)
+        spread(candidates.where(eligible))
         .groupBy(*KEY)
         .agg(
             F.max(
