@@ -195,10 +195,12 @@ def correct_late_exports(
 ) -> DataFrame:
     """Store Silver with the newest export's value wherever an older export, loaded late
     or again, took its place; returns these entries."""
-    path, bronze = layout_for(spark, root, "late-exports").silver, read_table(spark, tables_dir, "ledger_bronze")
-    keys = corrections.by_export(stage(bronze)).checkpoint(eager=True)
+    layout, bronze = layout_for(spark, root, "late-exports"), read_table(spark, tables_dir, "ledger_bronze")
+    # Parquet takes a small part of a checkpoint's room.
+    replace_table(corrections.by_export(stage(bronze)), layout.table("export_keys"))
+    keys = spark.read.parquet(layout.table("export_keys"))
     silver = corrections.with_newest_exports(keys, F.lit(clock or high_water_mark(bronze)).cast("timestamp"))
-    write_silver(silver, path, only_present_months=False)
+    write_silver(silver, layout.silver, only_present_months=False)
     return corrections.late_exports(keys)
 
 
