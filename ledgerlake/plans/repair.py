@@ -210,8 +210,9 @@ def merge_code_spellings(
     """Store Silver with one row for each entry whose codes were spelled in several ways,
     by case or by spaces around them; returns these entries.  The row that stays keeps its
     own spelling, so that the next load of it replaces it."""
-    path = layout_for(spark, root, "spellings").silver
+    layout = layout_for(spark, root, "spellings")
     silver = build_silver(stage(read_table(spark, tables_dir, "ledger_bronze")), clock)
-    spelled = corrections.by_spelling(silver).checkpoint(eager=True)
-    write_silver(spelled.where("_place = 1"), path, only_present_months=False)
+    replace_table(corrections.by_spelling(silver), layout.table("spellings"))
+    spelled = spark.read.parquet(layout.table("spellings"))
+    write_silver(spelled.where("_place = 1"), layout.silver, only_present_months=False)
     return corrections.repeated_spellings(spelled)
