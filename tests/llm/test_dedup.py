@@ -155,6 +155,39 @@ def test_shared_passages(spark):
     assert len(cut) == len(texts) and cut[0]["body"] == "c"
 
 
+def test_words_are_sent_for_likely_chains_only(spark, monkeypatch):
+    """Three texts made up of numbered words share sixteen of them; two share a passage, too."""
+    texts = [[f"{i}w{k}" for k in range(300)] for i in range(3)]
+    for text in texts:
+        text[100:116] = [f"common{k}" for k in range(16)]
+    texts[2][200:260] = texts[1][200:260]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    read, sent = passages._read, []
+
+    def counted(rows, found, of, columns):
+        if of is passages._words_of:
+            sent.extend((r["other"], r["doc"]) for r in found.collect())
+        return read(rows, found, of, columns)
+
+    monkeypatch.setattr(passages, "_read", counted)
+    found = passages.shared_passages(docs).collect()
+    assert {(r["other_id"], r["doc_id"], r["start"], r["stop"]) for r in found} == {(1, 2, 200, 260)}
+    assert set(sent) == {(1, 2)}
+
+
+def test_marks_never_hide_common_words(spark):
+    words = np.random.default_rng(3).integers(0, 1 << 32, 300).astype(np.uint32)
+    words[160:200] = words[20:60]
+    begin, end = np.array([0, 60, 110, 290]), np.array([110, 160, 220, 290])
+    made = passages._marks_of(words, begin, end)
+    rows = list(zip(range(4), made["n"].to_pylist(), made["marks"].to_pylist(), strict=True))
+    marks = spark.createDataFrame(rows, "id int, n int, marks array<bigint>").select("id", F.struct("n", "marks").alias("m"))
+    pairs = marks.alias("x").crossJoin(marks.alias("y"))
+    pairs = pairs.select("x.id", "y.id", passages._most_common(F.col("x.m"), F.col("y.m")))
+    for x, y, most in pairs.collect():
+        assert most >= len(set(words[begin[x] : end[x]]) & set(words[begin[y] : end[y]]))
+
+
 @pytest.mark.parametrize("between", [15, 100])
 def test_passages_around_different_words_are_found_apart(spark, between):
     rng = np.random.default_rng(2)
