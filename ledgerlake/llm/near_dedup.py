@@ -30,6 +30,8 @@ SLOTS = BANDS * BAND_SLOTS
 TOO_FEW_SLOTS = 1e-5
 #: Slots whose last four bits fill one 64-bit number.
 PACKED = 16
+#: Bytes of text whose signatures are made at once: the arrays take some 60 times as much.
+SIGNED_BYTES = 1 << 19
 
 
 def multisets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,7 +125,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A digest of each text's multiset, a key for each band, and a sketch."""
     salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     for batch in batches:
-        for block in blocks(batch, "text"):
+        for block in blocks(batch, "text", SIGNED_BYTES):
             hashes, counts, first = multisets(*utf8(block.column("text")))
             flat = bag_minhash(hashes, counts, first)
             signs = flat.reshape(-1, BANDS, BAND_SLOTS)
@@ -149,7 +151,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch, "text"):
+        for block in blocks(batch, "text", SIGNED_BYTES):
             hashes, counts, first = multisets(*utf8(block.column("text")))
             parts = list(zip(first.tolist(), first[1:].tolist()))
             yield pa.record_batch(

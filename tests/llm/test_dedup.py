@@ -9,6 +9,7 @@ from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tests.llm.rows import SCHEMA, WORD, corpus, sentence
@@ -88,6 +89,13 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((signs[0] == signs[1]).mean() - want) < 0.03
 
 
+def test_signatures_are_made_from_small_blocks():
+    texts = pa.array([" ".join(f"w{i}x{k}" for k in range(4000)) for i in range(60)])
+    batch = pa.record_batch([pa.array(range(60)), texts], ["id", "text"])
+    sizes = [part.num_rows for part in near_dedup._signed(iter([batch]))]
+    assert sum(sizes) == 60 and max(sizes) * len(texts[0].as_py()) < 1 << 20
+
+
 def test_components(spark):
     links = [(1, 2), (2, 3), (9, 3), (20, 21), (30, 31), (31, 29), *((100 + i, 101 + i) for i in range(40))]
     got = connect.components(spark.createDataFrame(links, "a long, b long"))
