@@ -30,7 +30,7 @@ SLOTS = BANDS * BAND_SLOTS
 TOO_FEW_SLOTS = 1e-5
 #: Slots whose last four bits fill one 64-bit number.
 PACKED = 16
-#: Bytes of text whose signatures are made at once: the arrays take some 60 times as much.
+#: Bytes of text whose signatures are made at once: the arrays take many times as much.
 SIGNED_BYTES = 1 << 19
 
 
