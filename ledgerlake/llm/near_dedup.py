@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.connect import linked, sizes_alike
+from ledgerlake.llm.connect import linked, links_within, similar_pairs, sizes_alike
 from ledgerlake.llm.tables import stored
 from ledgerlake.llm.texts import blocks, mix, shingles, utf8
 from ledgerlake.session import shared_folder
@@ -149,30 +149,23 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's multiset as a set: the second of equal shingles is an element of its
+    own, and so on, so that both have the same similarities."""
     for batch in batches:
         for block in blocks(batch, "text", SIGNED_BYTES):
             hashes, counts, first = multisets(*utf8(block.column("text")))
-            parts = list(zip(first.tolist(), first[1:].tolist()))
+            begin = np.cumsum(np.append(0, counts))
+            nth = (np.arange(begin[-1]) - np.repeat(begin[:-1], counts)).astype(np.uint64)
+            elements = np.repeat(hashes, counts)
+            again = nth > 0
+            elements[again] = mix(elements[again] + nth[again] * np.uint64(0x9E3779B97F4A7C15))
+            parts = np.split(elements, begin[first[1:-1]])
             yield pa.record_batch(
-                [
-                    block.column("id"),
-                    pa.array([hashes[a:b].tobytes() for a, b in parts], pa.binary()),
-                    pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary()),
-                ],
-                ["id", "hashes", "counts"],
+                [block.column("id"), pa.array([np.sort(p).tobytes() for p in parts], pa.binary())], ["id", "elements"]
             )
 
 
-def overlap(a: np.ndarray, many_a: np.ndarray, b: np.ndarray, many_b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two multisets: sorted values and counts."""
-    total = int(many_a.sum()) + int(many_b.sum())
-    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-    both = b[at] == a
-    common = int(np.minimum(many_a[both], many_b[at[both]]).sum())
-    return common / (total - common)
-
-
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -200,29 +193,16 @@ def near_groups(
         few = slots_differing(a["slots"], b["slots"]) <= most_differing
         return sizes_alike(a["size"], b["size"], similarity) & few
 
+    def sets(ids: DataFrame) -> DataFrame:
+        return stored(rows.join(ids.distinct(), "id", "left_semi").mapInArrow(_sets, "id long, elements binary"))
+
     def verify(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        bags = rows.join(ids, "id", "left_semi").mapInArrow(_bags, "id long, hashes binary, counts binary")
-        bags = stored(bags)
-        both = pairs
-        for end in "ab":
-            own = bags.select(F.col("id").alias(end), F.struct("hashes", "counts").alias(f"bag_{end}"))
-            both = both.join(own, end)
-
-        def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bags = [
-                    [np.frombuffer(v, kind) for v in batch.column(f"{field}_{end}").to_pylist()]
-                    for end in "ab"
-                    for field, kind in (("hashes", np.uint64), ("counts", np.uint32))
-                ]
-                good = [overlap(*pair) >= similarity for pair in zip(*bags, strict=True)]
-                yield pa.record_batch([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-        flat = [F.col(f"bag_{e}.{f}").alias(f"{f}_{e}") for e in "ab" for f in ("hashes", "counts")]
-        return both.select("a", "b", *flat).mapInArrow(similar, "a long, b long")
-
-    links, groups = linked(keys, sketches, alike, verify)
+        return similar_pairs(pairs, sets(pairs.select(F.explode(F.array("a", "b")).alias("id"))), similarity)
+
+    def within(members: DataFrame) -> DataFrame:
+        return links_within(members, sets(members.select("id")), similarity)
+
+    links, groups = linked(keys, sketches, alike, verify, within)
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     found = classes.join(groups, "id", "left").join(degree, "id", "left")
     found = found.select("digest", F.coalesce("component", "id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

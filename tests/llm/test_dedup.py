@@ -110,6 +110,39 @@ def test_links_far_from_all_leaders_are_found(spark):
     assert {tuple(r) for r in groups.collect()} == {(28, 28), (29, 28)}
 
 
+def test_members_of_a_large_group_are_not_listed_pair_by_pair(spark):
+    # Three families under one key, one of them far from all others but for a single pair.
+    sets = {i: {*range(1000 * (i % 3), 1000 * (i % 3) + 40), 10_000 + i} for i in range(90)}
+    sets[90] = {*range(36), *range(20_000, 20_008)}
+    sets[91] = {*range(30), *range(20_000, 20_014)}
+    rows = [(i, np.array(sorted(s), np.uint64).tobytes()) for i, s in sets.items()]
+    elements = spark.createDataFrame(rows, "id long, elements binary")
+    keys, sketches = (elements.selectExpr("id", f"0L AS {name}") for name in ("key", "sketch"))
+    tested = []
+
+    def verify(pairs):
+        tested.append(pairs.count())
+        return connect.similar_pairs(pairs, elements, 0.75)
+
+    links, groups = connect.linked(
+        keys, sketches, lambda a, b: a == b, verify, lambda members: connect.links_within(members, elements, 0.75)
+    )
+    near = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])]
+    assert {r["id"]: r["component"] for r in groups.collect()} == groups_of(near, sets)
+    assert {tuple(r) for r in links.collect()} <= set(near)
+    assert sum(tested) < len(sets) and links.count() < 2 * len(sets)
+
+
+def test_parts_of_a_large_group_are_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(connect, "BLOCK_ELEMENTS", 50)
+    sets = {i: {*range(i, i + 20)} for i in range(40)}
+    rows = [(i, np.array(sorted(s), np.uint64).tobytes()) for i, s in sets.items()]
+    elements = spark.createDataFrame(rows, "id long, elements binary")
+    members = elements.selectExpr("1L AS key", "id", "id AS component")
+    found = [tuple(r) for r in connect.links_within(members, elements, 0.9).collect()]
+    assert set(groups_of(found, sets).values()) == {0}
+
+
 def test_similar_lines(spark):
     texts, docs = corpus(spark)
     lines = [
