@@ -203,18 +203,17 @@ def row_outcomes(staged: DataFrame) -> DataFrame:
         )
         .select((-F.col("_win._neg_id")).alias("_row_id"), F.lit(True).alias("_winner"))
     )
-    outcome = (
+    # Told before the join, which then carries the key columns only where they are asked for.
+    lost = (
         F.when(~complete, F.lit("incomplete_key"))
         .when(F.col("amount").isNull(), F.lit("no_amount"))
         .when(is_non_finite("amount"), F.lit("non_finite"))
         .when(~eligible, F.lit("outlier"))
-        .when(F.col("_winner"), F.lit("kept"))
-        .otherwise(F.lit("superseded"))
     )
-    return rows.join(winners, "_row_id", "left").select(
-        *STAGED_COLUMNS,
-        outcome.alias("outcome"),
-        (F.col("rejection_reason") != "").alias("rejected"),
+    told = rows.select("_row_id", *STAGED_COLUMNS, lost.alias("_lost"), (F.col("rejection_reason") != "").alias("rejected"))
+    won = F.when(F.col("_winner"), F.lit("kept")).otherwise(F.lit("superseded"))
+    return told.join(winners, "_row_id", "left").select(
+        *STAGED_COLUMNS, F.coalesce("_lost", won).alias("outcome"), "rejected"
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.operators.audit import key_versions, period_type_conflicts
+from ledgerlake.operators.audit import key_versions, outcome_counts, period_type_conflicts, row_outcomes
 from ledgerlake.operators.silver import latest_per_key
 from ledgerlake.operators.staging import stage
 from tests.ledger_rows import bronze, row
@@ -17,3 +17,11 @@ def test_no_sort_or_group_before_the_first_shuffle(spark, scratch, job):
     scan = plan[plan.rindex("Exchange") :]
     assert "FileScan" in scan
     assert not any(step in scan for step in ("Sort", "Aggregate", "WindowGroupLimit"))
+
+
+def test_counts_of_outcomes_move_no_keys(spark):
+    counts = outcome_counts(row_outcomes(stage(bronze(spark, [row(account=a) for a in "aab"]))))
+    node = counts._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert "account" not in node.children().apply(0).output().mkString(" ")
