@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import is_finite, is_non_finite, key_window
+from ledgerlake.functions.columns import is_finite, is_non_finite, key_window, version_order
 from ledgerlake.operators.ordering import store_in_order, with_position
 from ledgerlake.operators.silver import (
     build_silver,
@@ -22,6 +22,16 @@ from ledgerlake.schema import KEY
 EXPORT = r"(?s).*([0-9]{4}M[0-9]{2})"
 
 
+def latest_per_load(df: DataFrame) -> DataFrame:
+    """The winning version of each key in each load, with all loads of a key in one task.
+
+    Each file's winner is picked first, where the rows already lie together.  So the rows
+    move once more only, and windows over the loads of a key find them in place."""
+    files = latest_per_key(df, [*KEY, "_ingested_at", "_source_file"]).repartition(*KEY)
+    versions = Window.partitionBy(*key_window(), "_ingested_at").orderBy(*version_order())
+    return files.withColumn("_version", F.row_number().over(versions)).where("_version = 1").drop("_version")
+
+
 def silver_history(staged: DataFrame) -> DataFrame:
     """Periods of validity of each key's amounts.
 
@@ -31,7 +41,7 @@ def silver_history(staged: DataFrame) -> DataFrame:
     ``loads`` counts them.  A load that omits a key does not end its period.  The open
     periods are the keys and amounts of a full build of Silver."""
     candidates = complete_keys(staged)
-    versions = latest_per_key(drop_outliers(candidates, fence_of(candidates)), [*KEY, "_ingested_at"])
+    versions = latest_per_load(drop_outliers(candidates, fence_of(candidates)))
     # One row for each load at most, so that no window grows with the entries of a key.
     loads = Window.partitionBy(*key_window()).orderBy("_ingested_at")
     numbered = versions.select(
@@ -119,7 +129,7 @@ def budget_bridge(staged: DataFrame) -> DataFrame:
     A key keeps its amount until a later load brings another.  A company's last closing
     total is the one it has in a full build of Silver.  Running totals are taken over
     one row for each company and load."""
-    versions = latest_per_key(eligible_rows(staged), [*KEY, "_ingested_at"])
+    versions = latest_per_load(eligible_rows(staged))
     before = F.lag("amount").over(Window.partitionBy(*key_window()).orderBy("_ingested_at"))
     moves = versions.select("company", "_ingested_at", "amount", before.alias("_before"))
     change = F.col("amount") - F.col("_before")
