@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import Steps, stored
 from ledgerlake.llm.texts import blocks, mix, span_hashes, utf8
 
 LENGTH = 50
@@ -238,7 +239,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     runs.  Null and short texts lose nothing; other columns are not read.
     """
     rows = _rows(docs, id_col, text_col)
-    covered = _dealt(rows, every=False).groupBy("bucket").applyInArrow(_covered, "doc long, start long, stop long")
+    with Steps(docs.sparkSession):  # the runs leave the disk before the texts are dealt out
+        covered = _dealt(rows, every=False).groupBy("bucket").applyInArrow(_covered, "doc long, start long, stop long")
+        covered = stored(covered)
     spans = covered.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

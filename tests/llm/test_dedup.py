@@ -179,6 +179,12 @@ def test_repeated_strings(spark):
     assert {i: (bytes(k), *rest) for i, (k, *rest) in got.items()} == want
 
 
+def test_runs_of_suffixes_are_gone_before_texts_are_cut(spark):
+    _, docs = corpus(spark)
+    plan = repeats.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroups" not in plan
+
+
 def test_repeat_groups_have_all_occurrences(spark):
     string = "0123456789" * 4 + "abcdefghijklmnopqrst"
     rows = [(1, "xx" + string), (2, "y" + string + "z"), (5, string), (7, None)]
